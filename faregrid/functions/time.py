@@ -20,32 +20,33 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _floor_div(column: str, unit: int) -> str:
+    """SQL for the whole ``unit``-sized steps since the epoch, rounded down (exact integer arithmetic)."""
+    micros = f"unix_micros(`{column}`)"
+    return f"(({micros} - pmod({micros}, {unit})) div {unit})"
 
 
-def utc_date(ts: Column | str) -> Column:
-    """Calendar date of ``ts`` in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_DAY).cast("int"))
+def utc_date(column: str) -> Column:
+    """Calendar date of timestamp column ``column`` in UTC."""
+    return F.expr(f"date_from_unix_date(CAST({_floor_div(column, MICROS_PER_DAY)} AS INT))")
 
 
-def utc_hour_start(ts: Column | str) -> Column:
-    """``ts`` truncated to the start of its UTC clock hour."""
-    micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+def utc_hour_start(column: str) -> Column:
+    """Timestamp column ``column`` truncated to the start of its UTC clock hour."""
+    return F.expr(f"timestamp_micros({_floor_div(column, MICROS_PER_HOUR)} * {MICROS_PER_HOUR})")
 
 
-def utc_hour_of_day(ts: Column | str) -> Column:
-    """Hour of day of ``ts`` in UTC, 0-23."""
-    return F.pmod(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_HOUR), F.lit(24)).cast("int")
+def utc_hour_of_day(column: str) -> Column:
+    """Hour of day of timestamp column ``column`` in UTC, 0-23."""
+    return F.expr(f"CAST(pmod({_floor_div(column, MICROS_PER_HOUR)}, 24) AS INT)")
 
 
-def utc_year(ts: Column | str) -> Column:
-    return F.year(utc_date(ts))
+def utc_year(column: str) -> Column:
+    return F.year(utc_date(column))
 
 
-def utc_month(ts: Column | str) -> Column:
-    return F.month(utc_date(ts))
+def utc_month(column: str) -> Column:
+    return F.month(utc_date(column))
 
 
 def minutes_between(start: str, end: str) -> Column:
