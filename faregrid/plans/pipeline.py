@@ -20,6 +20,18 @@ from faregrid.sources.landing import read_years
 WHOLE_GROUP_SUMMARIES = ("total_fare_per_vendor_month", "cost_per_mile_month", "avg_speed_per_zone_pair")
 
 
+def _year(value) -> int:
+    if isinstance(value, bool) or not isinstance(value, int):
+        raise TypeError(f"a year must be an int, not {value!r}")
+    return value
+
+
+def _day(value) -> dt.date:
+    if isinstance(value, dt.datetime) or not isinstance(value, dt.date):
+        raise TypeError(f"a window bound must be a datetime.date, not {value!r}")
+    return value
+
+
 def ingest(spark: SparkSession, root: str, db: str, first_year: int, last_year: int, mode: str = "append") -> None:
     """Load landed years ``first_year..last_year`` into the fact table with their ``tripDuration``.
 
@@ -27,6 +39,9 @@ def ingest(spark: SparkSession, root: str, db: str, first_year: int, last_year:
     partition overwrite per year (replace). A missing year folder fails the
     read, before anything is written; ``first_year > last_year`` writes nothing.
     """
+    first_year, last_year = _year(first_year), _year(last_year)
+    if mode not in ("append", "replace"):
+        raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
     tables.create_namespace(spark, db)
     tables.create_fact(spark, db)
     raw = read_years(spark, root, first_year, last_year)
@@ -67,7 +82,7 @@ def refresh_summary(spark: SparkSession, db: str, name: str, trips: DataFrame, s
     ``table`` names the stored table (default: the summary's own name). A
     window with ``start > end`` changes nothing.
     """
-    if start > end:
+    if _day(start) > _day(end):
         return
     spec = SPECS_BY_NAME[name]
     table = table or name
@@ -89,6 +104,10 @@ def refresh(spark: SparkSession, db: str, start: dt.date, end: dt.date, *, trips
     name to the stored table it is upserted into. Each summary scans only the
     columns it needs, with the window pushed into the scan.
     """
+    _day(start), _day(end)
+    unknown = set(names or ()) - set(SPECS_BY_NAME)
+    if unknown:
+        raise ValueError(f"unknown summaries: {sorted(unknown)}")
     all_trips = trips if trips is not None else tables.read_fact(spark, db)
     for spec in SUMMARY_SPECS:
         if names is not None and spec.name not in names:
@@ -100,6 +119,7 @@ def refresh(spark: SparkSession, db: str, start: dt.date, end: dt.date, *, trips
 def daily_load(spark: SparkSession, root: str, db: str, first_year: int, last_year: int, start: dt.date,
                end: dt.date, mode: str = "append", **refresh_options) -> None:
     """Load the landed years, then refresh the summaries for the window if the load succeeded."""
+    _day(start), _day(end)
     ingest(spark, root, db, first_year, last_year, mode=mode)
     tables.create_summaries(spark, db)
     refresh(spark, db, start, end, **refresh_options)

@@ -155,3 +155,19 @@ def test_pruned_refresh_reads_only_window_folders(spark, loaded):
     pipeline.refresh(spark, loaded, *JAN, prune=True, names=("total_fare_per_vendor_month",))
     assert_same_rows(summary(spark, loaded, "total_fare_per_vendor_month"),
                      [(None, 2024, 1, 4.0), ("V1", 2024, 1, 33.0), ("V2", 2024, 1, 9.0)])
+
+
+def test_arguments_are_typed(spark, db):
+    with pytest.raises(TypeError):
+        pipeline.ingest(spark, "unused", db, "2014", 2014)
+    with pytest.raises(TypeError):
+        pipeline.refresh(spark, db, "2024-01-01", D(2024, 1, 31))
+    with pytest.raises(ValueError):
+        pipeline.ingest(spark, "unused", db, 2014, 2014, mode="merge")
+
+
+def test_command_line_loads_and_refreshes(spark, landing, db):
+    from faregrid.__main__ import main
+    main(["daily-load", "--db", db, "--root", landing, "--first-year", "2023", "--last-year", "2024",
+          "--start", "2024-01-01", "--end", "2024-01-31", "--null-safe"])
+    assert len(summary(spark, db, "trips_per_vendor")) == 4
