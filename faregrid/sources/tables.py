@@ -55,6 +55,18 @@ def create_fact(spark: SparkSession, db: str, reset: bool = False) -> str:
     return name
 
 
+def register_fact(spark: SparkSession, db: str, path: str) -> str:
+    """Register the fact folder at ``path`` (for instance one fed by a stream) as ``db``'s fact table.
+
+    Reads through the table see the same rows as reads of the folder: for a
+    stream-fed folder, only files its sink has committed.
+    """
+    name = qualified(db, FACT_TABLE)
+    parts = ", ".join(FACT_PARTITIONS)
+    spark.sql(f"CREATE TABLE {name} ({ddl(FACT_TRIPS)}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
+    return name
+
+
 def read_fact(spark: SparkSession, db: str) -> DataFrame:
     """The fact table in declared column order."""
     return conform(spark.table(qualified(db, FACT_TABLE)), FACT_TRIPS)

@@ -71,3 +71,16 @@ def test_streamed_vendor_counts_upsert_null_safely_into_stored_rows(spark):
     assert_same_rows(got, [(None, D(2024, 1, 15), 1), (None, D(2024, 1, 15), 1), ("V9", D(2020, 1, 1), 3),
                            ("V1", D(2024, 1, 1), 2), ("V1", D(2024, 1, 15), 1), ("V2", D(2024, 1, 31), 1),
                            ("V2", D(2024, 2, 1), 1)])
+
+
+def test_stream_fed_folder_serves_as_the_fact_table_of_a_refresh(spark):
+    from faregrid.plans import pipeline
+    from tests.fixtures import JAN
+    root, fact, checkpoint = (fresh_path(spark, p) for p in ("landing", "fact", "checkpoint"))
+    land(raw_trips(spark), root)
+    stream_ingest(spark, root, fact, checkpoint).awaitTermination()
+    db = new_db(spark)
+    tables.register_fact(spark, db, fact)
+    pipeline.refresh(spark, db, *JAN, names=("yellow_taxi_trips_by_hour",))
+    assert_same_rows(spark.table(f"{db}.yellow_taxi_trips_by_hour").collect(),
+                     [(D(2024, 1, 1), 0, 2), (D(2024, 1, 15), 12, 2), (D(2024, 1, 31), 23, 1)])
