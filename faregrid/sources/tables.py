@@ -15,6 +15,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faregrid.schemas import FACT_PARTITIONS, FACT_TABLE, FACT_TRIPS, SUMMARY_SPECS, SummarySpec, conform, ddl
 
@@ -115,6 +116,16 @@ def read_summary(spark: SparkSession, db: str, table: str, spec: SummarySpec) ->
     return conform(spark.table(qualified(db, table)), spec.schema)
 
 
+def summary_sizes(spark: SparkSession, db: str) -> DataFrame:
+    """One row per summary table of ``db``: ``summary_table`` and its ``row_count``."""
+    counts = [spark.table(qualified(db, spec.name)).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(spec.name).alias("summary_table"), "row_count") for spec in SUMMARY_SPECS]
+    result = counts[0]
+    for part in counts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 def write_trips(spark: SparkSession, trips: DataFrame, db: str, mode: str = "append",
                 years: list[int] | None = None) -> None:
     """Write fact rows into the partitioned fact table.

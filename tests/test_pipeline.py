@@ -149,6 +149,10 @@ def test_daily_load_runs_the_refresh_after_the_load(spark, landing, db):
     pipeline.daily_load(spark, landing, db, 2023, 2024, *JAN)
     assert_same_rows(summary(spark, db, "yellow_taxi_trips_by_hour"),
                      [(D(2024, 1, 1), 0, 2), (D(2024, 1, 15), 12, 2), (D(2024, 1, 31), 23, 1)])
+    sizes = dict(tables.summary_sizes(spark, db).collect())
+    assert sizes == {"yellow_taxi_trips_by_hour": 3, "trips_per_vendor": 4, "popular_pickup_zones": 4,
+                     "single_vs_group_rides": 5, "total_fare_per_vendor_month": 4, "tip_fraction_per_day_vendor": 4,
+                     "cost_per_mile_month": 2, "fare_per_mile_minute": 4, "avg_speed_per_zone_pair": 2}
 
 
 def test_pruned_refresh_reads_only_window_folders(spark, loaded):
