@@ -295,10 +295,9 @@ def refresh_fare_per_mile_minute_null_safe(spark: SparkSession, data_dir: str) -
 # ---------------------------------------------------------------- refreshes from empty tables
 
 def _refresh_halves(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh an empty summary table with the first, then the overlapping second half of 2014."""
+    """Refresh a new summary table with the first, then the overlapping second half of 2014."""
     spec = SPECS_BY_NAME[name]
     db = fresh_database(spark)
-    tables.create_summary(spark, db, spec)
     trips = read_trips(spark, data_dir)
     for start, end in (FIRST_HALF, SECOND_HALF):
         refresh_summary(spark, db, name, trips, start, end)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,15 +80,19 @@ def refresh_summary(spark: SparkSession, db: str, name: str, trips: DataFrame, s
                     true_units: bool = False, prune: bool = False) -> None:
     """Recompute summary ``name`` over the window and upsert it into its stored table.
 
-    ``table`` names the stored table (default: the summary's own name). A
-    window with ``start > end`` changes nothing.
+    ``table`` names the stored table (default: the summary's own name); a
+    missing table is created holding the window's rows. A window with
+    ``start > end`` changes nothing.
     """
     if _day(start) > _day(end):
         return
     spec = SPECS_BY_NAME[name]
     table = table or name
-    tables.create_summary(spark, db, spec, table)
     source = summary_source(name, trips, start, end, full_groups=full_groups, true_units=true_units, prune=prune)
+    if not tables.table_exists(spark, db, table):
+        # Upserting into an empty table yields the source itself.
+        tables.create_summary(spark, db, spec, table, initial=source)
+        return
     candidates = None if (full_groups and name in WHOLE_GROUP_SUMMARIES) else window_candidates(spec, start, end)
     stored = tables.read_summary(spark, db, table, spec)
     merged = upsert(stored, source, spec.keys, spec.measures, null_safe=null_safe, candidates=candidates,
@@ -97,29 +102,41 @@ def refresh_summary(spark: SparkSession, db: str, name: str, trips: DataFrame, s
 
 def refresh(spark: SparkSession, db: str, start: dt.date, end: dt.date, *, trips: DataFrame | None = None,
             names: tuple[str, ...] | None = None, targets: dict[str, str] | None = None, null_safe: bool = False,
-            full_groups: bool = False, true_units: bool = False, prune: bool = False) -> None:
-    """Refresh the summaries (all nine by default, in order) for the window ``start..end``.
+            full_groups: bool = False, true_units: bool = False, prune: bool = False, parallelism: int = 4) -> None:
+    """Refresh the summaries (all nine by default) for the window ``start..end``.
 
     ``trips`` defaults to the fact table of ``db``; ``targets`` maps a summary
     name to the stored table it is upserted into. Each summary scans only the
-    columns it needs, with the window pushed into the scan.
+    columns it needs, with the window pushed into the scan. The summaries are
+    independent tables, so up to ``parallelism`` of them are refreshed at once
+    as concurrent Spark jobs, which fills task slots that one job's small
+    stages leave idle. If any fails, the others still complete and the first
+    error is raised afterwards.
     """
     _day(start), _day(end)
     unknown = set(names or ()) - set(SPECS_BY_NAME)
     if unknown:
         raise ValueError(f"unknown summaries: {sorted(unknown)}")
     all_trips = trips if trips is not None else tables.read_fact(spark, db)
-    for spec in SUMMARY_SPECS:
-        if names is not None and spec.name not in names:
-            continue
-        refresh_summary(spark, db, spec.name, all_trips, start, end, table=(targets or {}).get(spec.name),
+    selected = [spec.name for spec in SUMMARY_SPECS if names is None or spec.name in names]
+
+    def run(name: str) -> None:
+        refresh_summary(spark, db, name, all_trips, start, end, table=(targets or {}).get(name),
                         null_safe=null_safe, full_groups=full_groups, true_units=true_units, prune=prune)
 
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(run, name) for name in selected]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
 
 def daily_load(spark: SparkSession, root: str, db: str, first_year: int, last_year: int, start: dt.date,
                end: dt.date, mode: str = "append", **refresh_options) -> None:
-    """Load the landed years, then refresh the summaries for the window if the load succeeded."""
+    """Load the landed years, then refresh the summaries for the window if the load succeeded.
+
+    Missing summary tables are created by the refresh.
+    """
     _day(start), _day(end)
     ingest(spark, root, db, first_year, last_year, mode=mode)
-    tables.create_summaries(spark, db)
     refresh(spark, db, start, end, **refresh_options)
