@@ -16,6 +16,10 @@ The plan avoids a full outer join, whose hot keys cannot be split:
   per key, so adaptive execution can split a hot stored key across tasks;
 * source rows are anti-joined to the *distinct* stored keys, which partial
   aggregation shrinks before the shuffle, so both sides of that join are unique.
+
+The source is read by two branches; a caller whose source is costly should
+materialize it first (see :func:`faregrid.session.materialize`), otherwise it
+is computed twice.
 """
 
 from __future__ import annotations
@@ -57,13 +61,15 @@ def upsert(
     if validate:
         _check_unique(source, keys, null_safe)
 
-    matchable = F.lit(True)
-    if not null_safe:
-        matchable = reduce(lambda acc, c: acc & c, [F.col(k).isNotNull() for k in keys])
+    conditions = [] if null_safe else [F.col(k).isNotNull() for k in keys]
     if candidates is not None:
-        matchable = matchable & F.coalesce(candidates, F.lit(False))
-    stored_fixed = target.where(~matchable)
-    stored = target.where(matchable)
+        conditions.append(candidates)
+    if conditions:
+        matchable = reduce(lambda acc, c: acc & c, conditions)
+        stored = target.where(matchable)
+        stored_fixed = target.where(~F.coalesce(matchable, F.lit(False)))
+    else:
+        stored, stored_fixed = target, None
 
     src = source.select(*keys, *measures).withColumn(_HIT, F.lit(True))
     src_renamed = src.select(
@@ -82,11 +88,12 @@ def upsert(
     stored_keys, stored_key_names = renamed_keys(stored.select(*keys).distinct(), keys, "_stored_key_")
     inserted = src.join(stored_keys, key_match(src, stored_keys, keys, stored_key_names, null_safe), "left_anti")
     inserted = inserted.select(*[
-        F.col(c).cast(target.schema[c].dataType) if c in keys or c in measures
+        F.col(c).cast(target.schema[c].dataType).alias(c) if c in keys or c in measures
         else F.lit(None).cast(target.schema[c].dataType).alias(c)
         for c in columns
     ])
-    return stored_fixed.unionByName(updated).unionByName(inserted)
+    merged = updated.unionByName(inserted)
+    return merged if stored_fixed is None else stored_fixed.unionByName(merged)
 
 
 def _check_unique(source: DataFrame, keys: list[str], null_safe: bool) -> None:

@@ -13,6 +13,7 @@ from faregrid.operators import summaries as A
 from faregrid.operators.upsert import upsert
 from faregrid.operators.window import trips_in_window, with_duration
 from faregrid.schemas import SPECS_BY_NAME, SUMMARY_SPECS, SummarySpec
+from faregrid.session import materialize
 from faregrid.sources import tables
 from faregrid.sources.landing import read_years
 
@@ -94,6 +95,9 @@ def refresh_summary(spark: SparkSession, db: str, name: str, trips: DataFrame, s
         tables.create_summary(spark, db, spec, table, initial=source)
         return
     candidates = None if (full_groups and name in WHOLE_GROUP_SUMMARIES) else window_candidates(spec, start, end)
+    # The upsert reads the source twice; computing it once also keeps Catalyst
+    # from moving the anti-join below the aggregation onto raw trip rows.
+    source = materialize(source)
     stored = tables.read_summary(spark, db, table, spec)
     merged = upsert(stored, source, spec.keys, spec.measures, null_safe=null_safe, candidates=candidates,
                     validate=False)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every faregrid job relies on or benefits from.
 #: UTC pins the time zone of displayed timestamps; the library's own date and
@@ -43,6 +43,20 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it as a reliable checkpoint in the shared folder.
+
+    Used where a plan reads the same costly intermediate result twice: the
+    result is computed once, survives lost executors, and cuts the lineage.
+    The context's checkpoint folder is used; only if none is set is it pointed
+    at :func:`shared_root`.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{shared_root(df.sparkSession)}/faregrid-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, prefix: str) -> str:
     """A new, unused path under :func:`shared_root`."""
     return f"{shared_root(spark)}/faregrid/{prefix}-{uuid.uuid4().hex[:12]}"

@@ -20,6 +20,7 @@ from faregrid.functions import utc_date, utc_hour_of_day
 from faregrid.operators.upsert import upsert
 from faregrid.schemas import BY_HOUR, PER_VENDOR, PICKUP, SummarySpec, conform
 from faregrid.sources import tables
+from faregrid.session import materialize
 from faregrid.sources.landing import read_landing_stream
 
 
@@ -28,14 +29,11 @@ def _start(counts: DataFrame, spark: SparkSession, db: str, table: str, spec: Su
     tables.create_summary(spark, db, spec, table)
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        # The upsert reads the batch twice; caching it runs the stateful aggregation once.
-        changed = conform(batch, spec.schema).persist()
-        try:
-            stored = tables.read_summary(spark, db, table, spec)
-            merged = upsert(stored, changed, spec.keys, spec.measures, null_safe=null_safe, validate=False)
-            tables.replace_summary(spark, db, table, merged, spec)
-        finally:
-            changed.unpersist()
+        # The upsert reads the batch twice; materializing it runs the stateful aggregation once.
+        changed = materialize(conform(batch, spec.schema))
+        stored = tables.read_summary(spark, db, table, spec)
+        merged = upsert(stored, changed, spec.keys, spec.measures, null_safe=null_safe, validate=False)
+        tables.replace_summary(spark, db, table, merged, spec)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert_batch)
     if available_now:
