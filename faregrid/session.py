@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     # Timestamps written as INT64 micros keep min/max statistics, so pickup
     # range filters can skip row groups; INT96 has no usable statistics.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Checkpointed intermediate results are removed once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -112,6 +112,13 @@ def replace_summary(spark: SparkSession, db: str, table: str, rows: DataFrame, s
     return path
 
 
+def remove_snapshot(spark: SparkSession, path: str) -> None:
+    """Delete a snapshot folder that the caller itself wrote earlier in the same run and no longer serves."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_summary(spark: SparkSession, db: str, table: str, spec: SummarySpec) -> DataFrame:
     return conform(spark.table(qualified(db, table)), spec.schema)
 

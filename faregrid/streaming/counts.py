@@ -27,13 +27,20 @@ from faregrid.sources.landing import read_landing_stream
 def _start(counts: DataFrame, spark: SparkSession, db: str, table: str, spec: SummarySpec, checkpoint: str,
            null_safe: bool, available_now: bool, processing_time: str | None) -> StreamingQuery:
     tables.create_summary(spark, db, spec, table)
+    written: list[str] = []
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         # The upsert reads the batch twice; materializing it runs the stateful aggregation once.
         changed = materialize(conform(batch, spec.schema))
         stored = tables.read_summary(spark, db, table, spec)
         merged = upsert(stored, changed, spec.keys, spec.measures, null_safe=null_safe, validate=False)
-        tables.replace_summary(spark, db, table, merged, spec)
+        written.append(tables.replace_summary(spark, db, table, merged, spec))
+        # Every batch switches the table to a new snapshot. Snapshots this run
+        # wrote are retired once two newer ones exist, so a long-running
+        # stream keeps a bounded number of folders while readers of the
+        # previous version can finish.
+        while len(written) > 2:
+            tables.remove_snapshot(spark, written.pop(0))
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert_batch)
     if available_now:

@@ -84,3 +84,20 @@ def test_stream_fed_folder_serves_as_the_fact_table_of_a_refresh(spark):
     pipeline.refresh(spark, db, *JAN, names=("yellow_taxi_trips_by_hour",))
     assert_same_rows(spark.table(f"{db}.yellow_taxi_trips_by_hour").collect(),
                      [(D(2024, 1, 1), 0, 2), (D(2024, 1, 15), 12, 2), (D(2024, 1, 31), 23, 1)])
+
+
+def test_a_long_stream_keeps_a_bounded_number_of_snapshots(spark):
+    import glob
+    root, checkpoint = fresh_path(spark, "landing"), fresh_path(spark, "checkpoint")
+    db = new_db(spark)
+    trips = raw_trips(spark)
+    tables.create_summary(spark, db, A.S.BY_HOUR)
+    folder = tables.table_location(spark, f"{db}.yellow_taxi_trips_by_hour").replace("file:", "").rsplit("/", 1)[0]
+    before = len(glob.glob(folder + "/snapshot-*"))
+    for month in (1, 2, 12, 1, 2):
+        land(trips.where(f"puMonth = {month}"), root)
+    stream_trips_by_hour(spark, root, db, checkpoint, max_files_per_trigger=1).awaitTermination()
+    assert len(glob.glob(folder + "/snapshot-*")) - before <= 2
+    doubled = trips.unionByName(trips.where("puMonth IN (1, 2)"))
+    expected = A.yellow_taxi_trips_by_hour(with_duration(doubled)).collect()
+    assert_same_rows(spark.table(f"{db}.yellow_taxi_trips_by_hour").collect(), expected)
