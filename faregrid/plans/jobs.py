@@ -22,7 +22,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from faregrid.operators import quality
-from faregrid.operators import summaries as A
 from faregrid.operators.usage import usage_report as _usage_report
 from faregrid.operators.window import trips_in_window as _trips_in_window
 from faregrid.operators.window import with_duration

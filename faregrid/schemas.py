@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 PICKUP = "tpepPickupDateTime"
@@ -85,22 +84,9 @@ SPECS_BY_NAME = {spec.name: spec for spec in SUMMARY_SPECS}
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select each declared field by name, cast to its declared type, in declared order."""
-    return df.select(*[_cast(df[f.name], f.dataType).alias(f.name) for f in schema.fields])
-
-
-def _cast(col: Column, dtype: T.DataType) -> Column:
-    return col.cast(dtype)
-
-
-def empty(spark, schema: T.StructType) -> DataFrame:
-    """An empty DataFrame of ``schema``."""
-    return spark.createDataFrame([], schema)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def ddl(schema: T.StructType) -> str:
     """Column list of ``schema`` for CREATE TABLE."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
-def typed_null(dtype: T.DataType) -> Column:
-    return F.lit(None).cast(dtype)
