@@ -158,11 +158,12 @@ def full_groups(name: str, all_trips: DataFrame, window_trips: DataFrame, true_u
 
     A window covering part of a month then gives the same month totals as one
     covering the whole month. The touched groups are the keys of the window's
-    own summary (NULL equal to NULL). The full summary is aggregated first,
-    partial aggregation reducing every trip to one row per group and task, and
-    only then semi-joined with the touched keys, so no trip row is shuffled
-    for the join. Trips are first restricted to the touched folder months
-    where the key holds them, which lets a partitioned table skip other folders.
+    own summary (NULL equal to NULL). Catalyst moves the semi-join with those
+    keys below the aggregation; the key set is bounded by the zone, vendor and
+    month domains, so adaptive execution broadcasts it after measuring it and
+    trips are filtered map-side before partial aggregation. Trips are first
+    restricted to the touched folder months where the key holds them, which
+    lets a partitioned table skip other folders.
     """
     keys = list(S.SPECS_BY_NAME[name].keys)
     touched = summarize(name, window_trips, true_units).select(*keys)
