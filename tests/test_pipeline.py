@@ -175,3 +175,22 @@ def test_command_line_loads_and_refreshes(spark, landing, db):
     main(["daily-load", "--db", db, "--root", landing, "--first-year", "2023", "--last-year", "2024",
           "--start", "2024-01-01", "--end", "2024-01-31", "--null-safe"])
     assert len(summary(spark, db, "trips_per_vendor")) == 4
+
+
+@pytest.mark.parametrize("pieces", [[(D(2014, 1, 1), D(2014, 3, 31))],
+                                    [(D(2014, 1, 1), D(2014, 1, 20)), (D(2014, 1, 21), D(2014, 3, 31))],
+                                    [(D(2014, 2, 1), D(2014, 3, 31)), (D(2014, 1, 1), D(2014, 2, 14))]])
+def test_refreshing_in_pieces_equals_refreshing_once(spark, data_root, pieces):
+    """With null-safe keys and whole-group recomputation, any split of a period gives the same tables."""
+    from faregrid.operators.window import with_duration
+    from faregrid.sources.landing import RAW_TRIPS
+    trips = with_duration(spark.read.schema(RAW_TRIPS).parquet(f"{data_root}/sf0.001/yellow_trips.parquet"))
+    once = f"test_{uuid.uuid4().hex[:10]}"
+    tables.create_namespace(spark, once, fresh_path(spark, "test-warehouse"))
+    pipeline.refresh(spark, once, D(2014, 1, 1), D(2014, 3, 31), trips=trips, null_safe=True, full_groups=True)
+    split = f"test_{uuid.uuid4().hex[:10]}"
+    tables.create_namespace(spark, split, fresh_path(spark, "test-warehouse"))
+    for start, end in pieces:
+        pipeline.refresh(spark, split, start, end, trips=trips, null_safe=True, full_groups=True)
+    for name in SPECS_BY_NAME:
+        assert_same_rows(summary(spark, split, name), summary(spark, once, name))
