@@ -55,6 +55,19 @@ def whole_runs(timeline: DataFrame, profiles: list[str], label_key: str = "PROFI
         "run_id", minutes_between("period_start_time", "period_end_time").alias("elapsed_run_minutes"))
 
 
+def usage_by_run(usage: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each usage record paired with every period row of the run it names.
+
+    An inner equi-join of ``usage_metadata.job_run_id`` with ``periods.run_id``
+    (both text): usage without a run id or with an unknown one drops out, and a
+    run with several periods fans out to one pair per period. ``periods`` needs
+    ``run_id``; its other columns are carried along.
+    """
+    runs = periods.withColumnRenamed("run_id", "_period_run_id")
+    paired = usage.join(runs, usage["usage_metadata"].getField("job_run_id") == runs["_period_run_id"])
+    return paired.withColumnRenamed("_period_run_id", "run_id")
+
+
 def usage_report(usage: DataFrame, timeline: DataFrame, profiles: list[str] | tuple[str, ...] = ("batch_aggr",),
                  label_key: str = "PROFILE", per_run: bool = False) -> DataFrame:
     """``DBUs`` per SKU, product, usage day and run-period length, for runs labelled with ``profiles``.

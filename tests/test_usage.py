@@ -84,3 +84,13 @@ def test_detail_label_selects_by_another_key(spark):
     u = usage(spark, [("S", "JOBS", "4", "r", "ORIGINAL")])
     tl = timeline(spark, [("r", t(0), t(1), "adhoc")])
     assert_same_rows(report(usage_report(u, tl, profiles=["x"], label_key="PROFILE_DTL")), [(Decimal("4"), 60)])
+
+
+def test_usage_by_run_pairs_each_record_with_each_period(spark):
+    from faregrid.operators.usage import run_periods, usage_by_run
+    u = usage(spark, [("S", "JOBS", "1", "r1", "ORIGINAL"), ("S", "JOBS", "2", None, "ORIGINAL"),
+                      ("S", "JOBS", "3", "unknown", "ORIGINAL")])
+    tl = timeline(spark, [("r1", t(0), t(1), "batch_aggr"), ("r1", t(1), t(1, 15), "adhoc")])
+    pairs = usage_by_run(u, run_periods(tl))
+    assert sorted((str(r.usage_quantity), r.run_id, r.elapsed_run_minutes, r.run_name) for r in pairs.collect()) == [
+        ("1.000000", "r1", 15, "adhoc"), ("1.000000", "r1", 60, "batch_aggr")]
