@@ -95,13 +95,33 @@ def refresh_summary(spark: SparkSession, db: str, name: str, trips: DataFrame, s
         tables.create_summary(spark, db, spec, table, initial=source)
         return
     candidates = None if (full_groups and name in WHOLE_GROUP_SUMMARIES) else window_candidates(spec, start, end)
-    # The upsert reads the source twice; computing it once also keeps Catalyst
-    # from moving the anti-join below the aggregation onto raw trip rows.
+    upsert_stored(spark, db, table, spec, source, null_safe=null_safe, candidates=candidates)
+
+
+def upsert_stored(spark: SparkSession, db: str, table: str, spec: SummarySpec, source: DataFrame, *,
+                  null_safe: bool = False, candidates: Column | None = None) -> tuple[str, list | None] | None:
+    """Upsert ``source`` into the stored summary ``table`` and switch the table to the result.
+
+    The source is computed once (the upsert reads it twice; materializing it
+    also keeps Catalyst from moving the anti-join below the aggregation onto
+    raw trip rows). A table stored by month reads, merges and rewrites only
+    the months the source holds. Returns the snapshot folder written and the
+    months it serves (``None`` for a whole table), or ``None`` if the source
+    is empty and nothing changed.
+    """
     source = materialize(source)
+    if spec.time_key:
+        months = [r[0] for r in source.select(tables.month_of(spec)).distinct().collect()]
+        if not months:
+            return None
+        stored = tables.read_months(spark, db, table, spec, months)
+        merged = upsert(stored, source, spec.keys, spec.measures, null_safe=null_safe, candidates=candidates,
+                        validate=False)
+        return tables.replace_months(spark, db, table, merged, spec)
     stored = tables.read_summary(spark, db, table, spec)
     merged = upsert(stored, source, spec.keys, spec.measures, null_safe=null_safe, candidates=candidates,
                     validate=False)
-    tables.replace_summary(spark, db, table, merged, spec)
+    return tables.replace_summary(spark, db, table, merged, spec), None
 
 
 def refresh(spark: SparkSession, db: str, start: dt.date, end: dt.date, *, trips: DataFrame | None = None,

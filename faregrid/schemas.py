@@ -51,6 +51,14 @@ class SummarySpec:
     def measures(self) -> list[str]:
         return [c for c in self.columns if c not in self.keys]
 
+    @property
+    def time_key(self) -> str | None:
+        """The key column holding the pick-up hour or day, if any; such tables are stored by month."""
+        for name in ("trip_hour", "trip_date"):
+            if name in self.keys:
+                return name
+        return None
+
 
 def _spec(name: str, keys: tuple[str, ...], *fields: tuple[str, T.DataType]) -> SummarySpec:
     return SummarySpec(name, _struct(*fields), keys)

@@ -1,11 +1,19 @@
 """The trip database: a namespace holding the fact table and the summary tables.
 
 Tables are Parquet tables in the session catalog. Without a transactional
-table format, a summary table is replaced by writing a complete new snapshot
-folder next to the old one and then pointing the table at it with
+table format, new summary rows are first written in full to a fresh snapshot
+folder next to the old one; only then is the table pointed at them with
 ``ALTER TABLE ... SET LOCATION``, a single catalog update. A failed write
-therefore leaves the table on its previous snapshot, fully readable. Old
-snapshot folders are kept (they are what a reader of the previous version
+therefore leaves the table on its previous version, fully readable.
+
+Summaries keyed by pick-up day or hour grow with the calendar, so they are
+stored partitioned by the month of that key (a ``trip_month`` column, yyyymm,
+hidden when the table is read through :func:`read_summary`). Their refreshes
+read and rewrite only the months they touch, and switch each month's
+partition location on its own. The other summaries are small and bounded
+(vendors by month, zone pairs) and are switched as a whole.
+
+Old snapshot folders are kept (they are what a reader of the previous version
 sees) and can be removed by the operator once no job uses them.
 """
 
@@ -14,11 +22,15 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregrid.functions import utc_date
 from faregrid.schemas import FACT_PARTITIONS, FACT_TABLE, FACT_TRIPS, SUMMARY_SPECS, SummarySpec, conform, ddl
 
+#: Hidden partition column of summaries keyed by pick-up day or hour: the key's UTC year * 100 + month.
+MONTH = "trip_month"
+
 
 def qualified(db: str, table: str) -> str:
     return f"`{db}`.`{table}`"
@@ -78,6 +90,31 @@ def _snapshot_path(root: str) -> str:
     return f"{root}/snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def month_of(spec: SummarySpec) -> Column:
+    """``trip_month`` of a row of ``spec``: the UTC year * 100 + month of its day or hour key."""
+    day = F.col(spec.time_key) if spec.time_key == "trip_date" else utc_date(spec.time_key)
+    return (F.year(day) * 100 + F.month(day)).cast("int")
+
+
+def _stored_rows(rows: DataFrame, spec: SummarySpec) -> DataFrame:
+    rows = conform(rows, spec.schema)
+    return rows.withColumn(MONTH, month_of(spec)) if spec.time_key else rows
+
+
+def _stored_ddl(spec: SummarySpec) -> str:
+    columns = ddl(spec.schema)
+    if spec.time_key:
+        return f"({columns}, `{MONTH}` int) USING parquet PARTITIONED BY (`{MONTH}`)"
+    return f"({columns}) USING parquet"
+
+
+def _write_snapshot(rows: DataFrame, spec: SummarySpec, path: str) -> None:
+    writer = _stored_rows(rows, spec).write
+    if spec.time_key:
+        writer = writer.partitionBy(MONTH)
+    writer.parquet(path)
+
+
 def create_summary(spark: SparkSession, db: str, spec: SummarySpec, table: str | None = None,
                    initial: DataFrame | None = None) -> str:
     """Create summary table ``table`` (default ``spec.name``) if absent, optionally filled from ``initial``."""
@@ -86,9 +123,10 @@ def create_summary(spark: SparkSession, db: str, spec: SummarySpec, table: str |
     if table_exists(spark, db, table):
         return name
     path = _snapshot_path(f"{database_location(spark, db)}/{table}")
-    rows = initial if initial is not None else spark.createDataFrame([], spec.schema)
-    conform(rows, spec.schema).write.parquet(path)
-    spark.sql(f"CREATE TABLE {name} ({ddl(spec.schema)}) USING parquet LOCATION '{path}'")
+    _write_snapshot(initial if initial is not None else spark.createDataFrame([], spec.schema), spec, path)
+    spark.sql(f"CREATE TABLE {name} {_stored_ddl(spec)} LOCATION '{path}'")
+    if spec.time_key:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return name
 
 
@@ -98,20 +136,60 @@ def create_summaries(spark: SparkSession, db: str) -> list[str]:
 
 
 def replace_summary(spark: SparkSession, db: str, table: str, rows: DataFrame, spec: SummarySpec) -> str:
-    """Make ``rows`` the new content of summary ``table``.
+    """Make ``rows`` the new content of a summary ``table`` that has no time key; returns the new snapshot.
 
     ``rows`` may read the table itself: they are first written in full to a
     fresh snapshot folder, and only then does the table switch to it.
     """
+    if spec.time_key:
+        raise ValueError(f"{spec.name} is stored by month; use replace_months")
     name = qualified(db, table)
     root = table_location(spark, name).rsplit("/", 1)[0]
     path = _snapshot_path(root)
-    conform(rows, spec.schema).write.parquet(path)
+    _write_snapshot(rows, spec, path)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE {name}")
     return path
 
 
+def read_months(spark: SparkSession, db: str, table: str, spec: SummarySpec, months: list[int | None]) -> DataFrame:
+    """The rows of a month-partitioned summary in ``months``; only those partitions are read."""
+    month = F.col(MONTH)
+    wanted = month.isin([m for m in months if m is not None])
+    if None in months:
+        wanted = wanted | month.isNull()
+    return conform(spark.table(qualified(db, table)).where(wanted), spec.schema)
+
+
+def replace_months(spark: SparkSession, db: str, table: str, rows: DataFrame, spec: SummarySpec) -> tuple[str, list]:
+    """Make ``rows`` the new content of every month they hold in a month-partitioned summary.
+
+    The rows are written to a fresh snapshot folder first; then each month's
+    partition is pointed at its new folder (or added), one catalog update per
+    month, so every month is always either wholly old or wholly new. Months
+    absent from ``rows`` are not touched. Returns the snapshot folder and the
+    months written.
+    """
+    name = qualified(db, table)
+    path = _snapshot_path(table_location(spark, name).rsplit("/", 1)[0])
+    _write_snapshot(rows, spec, path)
+    written = [r[0] for r in spark.read.parquet(path).select(MONTH).distinct().collect()]
+    existing = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    added = []
+    for month in written:
+        value = "__HIVE_DEFAULT_PARTITION__" if month is None else str(month)
+        spec_sql = f"(`{MONTH}` = {'NULL' if month is None else month})"
+        folder = f"{path}/{MONTH}={value}"
+        if value in existing:
+            spark.sql(f"ALTER TABLE {name} PARTITION {spec_sql} SET LOCATION '{folder}'")
+        else:
+            added.append(f"PARTITION {spec_sql} LOCATION '{folder}'")
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+    spark.sql(f"REFRESH TABLE {name}")
+    return path, written
+
+
 def remove_snapshot(spark: SparkSession, path: str) -> None:
     """Delete a snapshot folder that the caller itself wrote earlier in the same run and no longer serves."""
     jvm = spark.sparkContext._jvm

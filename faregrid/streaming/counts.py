@@ -2,7 +2,8 @@
 
 The counts are a streaming aggregation whose state lives in the checkpoint.
 In ``update`` mode every micro-batch emits the keys whose running count
-changed, with the whole count so far; those rows are upserted into the table.
+changed, with the whole count so far; those rows are upserted into the table,
+rewriting only the months they fall in.
 Because an emitted count is absolute, replaying a micro-batch after a failure
 writes the same values again, so the table never double-counts. There is no
 watermark: a late trip updates its day however late it lands. The state holds
@@ -17,10 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faregrid.functions import utc_date, utc_hour_of_day
-from faregrid.operators.upsert import upsert
+from faregrid.plans.pipeline import upsert_stored
 from faregrid.schemas import BY_HOUR, PER_VENDOR, PICKUP, SummarySpec, conform
 from faregrid.sources import tables
-from faregrid.session import materialize
 from faregrid.sources.landing import read_landing_stream
 
 
@@ -28,19 +28,26 @@ def _start(counts: DataFrame, spark: SparkSession, db: str, table: str, spec: Su
            null_safe: bool, available_now: bool, processing_time: str | None) -> StreamingQuery:
     tables.create_summary(spark, db, spec, table)
     written: list[str] = []
+    serving: dict = {}
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        # The upsert reads the batch twice; materializing it runs the stateful aggregation once.
-        changed = materialize(conform(batch, spec.schema))
-        stored = tables.read_summary(spark, db, table, spec)
-        merged = upsert(stored, changed, spec.keys, spec.measures, null_safe=null_safe, validate=False)
-        written.append(tables.replace_summary(spark, db, table, merged, spec))
-        # Every batch switches the table to a new snapshot. Snapshots this run
-        # wrote are retired once two newer ones exist, so a long-running
-        # stream keeps a bounded number of folders while readers of the
-        # previous version can finish.
-        while len(written) > 2:
-            tables.remove_snapshot(spark, written.pop(0))
+        result = upsert_stored(spark, db, table, spec, conform(batch, spec.schema), null_safe=null_safe)
+        if result is None:
+            return
+        path, months = result
+        written.append(path)
+        if months is None:
+            serving.clear()
+            months = ["*"]
+        serving.update(dict.fromkeys(months, path))
+        # Every batch writes a new snapshot. Snapshots this run wrote are
+        # retired once they serve no month and two newer ones exist, so a
+        # long-running stream keeps a bounded number of folders while readers
+        # of the previous version can finish.
+        keep = set(written[-2:]) | set(serving.values())
+        for old in [p for p in written if p not in keep]:
+            tables.remove_snapshot(spark, old)
+            written.remove(old)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert_batch)
     if available_now:

@@ -136,13 +136,31 @@ def test_empty_window_changes_no_table(spark, loaded):
 
 def test_failed_write_leaves_the_stored_rows_readable(spark, loaded):
     pipeline.refresh(spark, loaded, *JAN)
-    spec = SPECS_BY_NAME["trips_per_vendor"]
-    before = summary(spark, loaded, "trips_per_vendor")
-    broken = spark.range(3).selectExpr("raise_error('write stopped') AS vendorID", "current_date() AS trip_date",
-                                       "id AS trip_count")
-    with pytest.raises(Exception, match="write stopped"):
-        tables.replace_summary(spark, loaded, "trips_per_vendor", broken, spec)
-    assert_same_rows(summary(spark, loaded, "trips_per_vendor"), before)
+    for name, failing in (("trips_per_vendor", tables.replace_months), ("avg_speed_per_zone_pair", tables.replace_summary)):
+        spec = SPECS_BY_NAME[name]
+        before = summary(spark, loaded, name)
+        broken = spark.range(3).selectExpr(*[
+            f"CAST(IF(id < 9, raise_error('write stopped'), NULL) AS {f.dataType.simpleString()}) AS {f.name}"
+            for f in spec.schema.fields])
+        with pytest.raises(Exception, match="write stopped"):
+            failing(spark, loaded, name, broken, spec)
+        assert_same_rows(summary(spark, loaded, name), before)
+
+
+def test_day_keyed_tables_rewrite_only_the_months_a_refresh_touches(spark, loaded):
+    name = tables.qualified(loaded, "yellow_taxi_trips_by_hour")
+    pipeline.refresh(spark, loaded, *JAN, names=("yellow_taxi_trips_by_hour",))
+    pipeline.refresh(spark, loaded, D(2024, 2, 1), D(2024, 2, 29), names=("yellow_taxi_trips_by_hour",))
+    locations = {r.partition: r for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    assert set(locations) == {"trip_month=202401", "trip_month=202402"}
+    january = spark.sql(f"DESCRIBE FORMATTED {name} PARTITION (trip_month = 202401)").collect()
+    january_location = next(r.data_type for r in january if r.col_name == "Location")
+    pipeline.refresh(spark, loaded, D(2024, 2, 1), D(2024, 2, 29), names=("yellow_taxi_trips_by_hour",))
+    january = spark.sql(f"DESCRIBE FORMATTED {name} PARTITION (trip_month = 202401)").collect()
+    assert next(r.data_type for r in january if r.col_name == "Location") == january_location
+    assert spark.table(name).columns[-1] == "trip_month"
+    assert summary(spark, loaded, "yellow_taxi_trips_by_hour")[0].__fields__ == ["trip_date", "pickup_hour",
+                                                                                 "trip_count"]
 
 
 def test_daily_load_runs_the_refresh_after_the_load(spark, landing, db):
