@@ -117,7 +117,8 @@ def upsert_stored(spark: SparkSession, db: str, table: str, spec: SummarySpec, s
         stored = tables.read_months(spark, db, table, spec, months)
         merged = upsert(stored, source, spec.keys, spec.measures, null_safe=null_safe, candidates=candidates,
                         validate=False)
-        return tables.replace_months(spark, db, table, merged, spec)
+        # Every touched month holds source rows, so the merged rows hold exactly these months.
+        return tables.replace_months(spark, db, table, merged, spec, months)
     stored = tables.read_summary(spark, db, table, spec)
     merged = upsert(stored, source, spec.keys, spec.measures, null_safe=null_safe, candidates=candidates,
                     validate=False)

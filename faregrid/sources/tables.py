@@ -109,10 +109,16 @@ def _stored_ddl(spec: SummarySpec) -> str:
 
 
 def _write_snapshot(rows: DataFrame, spec: SummarySpec, path: str) -> None:
-    writer = _stored_rows(rows, spec).write
+    """Write a snapshot with files of the size adaptive execution aims for.
+
+    The ``rebalance`` hint lets adaptive execution merge small output
+    partitions and split large ones, so each month gets a few well-sized files
+    instead of one small file per task and month.
+    """
     if spec.time_key:
-        writer = writer.partitionBy(MONTH)
-    writer.parquet(path)
+        _stored_rows(rows, spec).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(path)
+    else:
+        _stored_rows(rows, spec).hint("rebalance").write.parquet(path)
 
 
 def create_summary(spark: SparkSession, db: str, spec: SummarySpec, table: str | None = None,
@@ -161,19 +167,22 @@ def read_months(spark: SparkSession, db: str, table: str, spec: SummarySpec, mon
     return conform(spark.table(qualified(db, table)).where(wanted), spec.schema)
 
 
-def replace_months(spark: SparkSession, db: str, table: str, rows: DataFrame, spec: SummarySpec) -> tuple[str, list]:
+def replace_months(spark: SparkSession, db: str, table: str, rows: DataFrame, spec: SummarySpec,
+                   months: list | None = None) -> tuple[str, list]:
     """Make ``rows`` the new content of every month they hold in a month-partitioned summary.
 
     The rows are written to a fresh snapshot folder first; then each month's
     partition is pointed at its new folder (or added), one catalog update per
     month, so every month is always either wholly old or wholly new. Months
-    absent from ``rows`` are not touched. Returns the snapshot folder and the
-    months written.
+    absent from ``rows`` are not touched. ``months`` may name the months the
+    rows are known to hold, which saves reading them back. Returns the
+    snapshot folder and the months written.
     """
     name = qualified(db, table)
     path = _snapshot_path(table_location(spark, name).rsplit("/", 1)[0])
     _write_snapshot(rows, spec, path)
-    written = [r[0] for r in spark.read.parquet(path).select(MONTH).distinct().collect()]
+    written = months if months is not None else [
+        r[0] for r in spark.read.parquet(path).select(MONTH).distinct().collect()]
     existing = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     added = []
     for month in written:
