@@ -7,11 +7,11 @@ table. Text keys are compared exactly and a NULL key is a group of its own.
 All are single ``groupBy`` aggregations, so Spark aggregates partially before
 the shuffle and a hot zone or vendor costs one row per task, not a hot task.
 
-Two measures keep a unit slip of the original pipeline on purpose: the
-duration is stored in minutes but divided by 60 and 3600 as if it were in
-seconds, so ``avg_fare_per_minute`` is really per hour and ``avg_speed_mph``
-is 60 times too large. Pass ``true_units=True`` for fare per minute and miles
-per hour.
+Two measures keep a unit slip on purpose, so that new values stay comparable
+with the summaries already stored: the duration is stored in minutes but
+divided by 60 and 3600 as if it were in seconds, so ``avg_fare_per_minute`` is
+really per hour and ``avg_speed_mph`` is 60 times too large. Pass
+``true_units=True`` for fare per minute and miles per hour.
 """
 
 from __future__ import annotations
