@@ -34,10 +34,14 @@ def pickup_in_window(start: dt.date, end: dt.date, pickup: str = PICKUP) -> Colu
 def folder_months_between(start: dt.date, end: dt.date) -> Column:
     """The landed folder ``(puYear, puMonth)`` lies between the months of ``start`` and ``end``.
 
-    Written over the partition columns only, so a partitioned table prunes folders.
+    Equal to ``puYear * 100 + puMonth BETWEEN ...``, but written as plain
+    comparisons over the partition columns: a partitioned table prunes
+    folders with it, and a flat Parquet input pushes it into the scan.
     """
-    folder = F.col("puYear") * 100 + F.col("puMonth")
-    return folder.between(start.year * 100 + start.month, end.year * 100 + end.month)
+    year, month = F.col("puYear"), F.col("puMonth")
+    after_start = (year > start.year) | ((year == start.year) & (month >= start.month))
+    before_end = (year < end.year) | ((year == end.year) & (month <= end.month))
+    return after_start & before_end
 
 
 def ride_type(passengers: str = "passengerCount") -> Column:

@@ -69,5 +69,10 @@ def test_pruned_window_reads_only_its_folders_from_a_partitioned_table(spark):
     pipeline.ingest(spark, root, db, 2023, 2024)
     fact = tables.read_fact(spark, db)
     pruned = plan(trips_in_window(fact, *JAN, prune=True))
-    assert "PartitionFilters: [isnotnull(puYear" in pruned and "202401" in pruned
-    assert "202401" not in plan(trips_in_window(fact, *JAN))
+    assert "PartitionFilters: [((puYear#" in pruned and "(puMonth#" in pruned
+    assert "PartitionFilters: [((puYear#" not in plan(trips_in_window(fact, *JAN))
+
+
+def test_folder_months_reach_a_flat_scan(scanned_trips):
+    text = plan(trips_in_window(scanned_trips, *JAN, prune=True))
+    assert "GreaterThanOrEqual(puMonth,1)" in text or "EqualTo(puYear,2024)" in text

@@ -21,6 +21,7 @@ def t(hour, minute=0):
 
 
 def usage(spark, rows):
+    """Usage records made up for the test: (sku, product, quantity, run id, record type)."""
     return spark.createDataFrame([(s, p, DAY, Decimal(q), (run,), kind) for s, p, q, run, kind in rows], USAGE_SCHEMA)
 
 
