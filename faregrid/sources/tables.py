@@ -225,27 +225,45 @@ def write_trips(spark: SparkSession, trips: DataFrame, db: str, mode: str = "app
     """Write fact rows into the partitioned fact table.
 
     ``mode="append"`` adds the rows: loading a year twice doubles it, since
-    trips carry no id. ``mode="replace"`` first empties every partition of
-    each year in ``years`` and then writes that year's rows, so a rerun,
-    including one after an interrupted attempt, leaves exactly one copy; other
-    years are not touched. Rows are matched to table columns by name. Each task
-    sorts its rows by folder and pick-up time before writing, without a
+    trips carry no id. ``mode="replace"`` makes each year in ``years`` hold
+    exactly its rows in ``trips``: the year is written in full to a fresh
+    folder first, and only then are its month partitions pointed at the new
+    folders (months no longer present are dropped). A stopped or failed run
+    therefore leaves the year as it was, and a rerun leaves one copy of each
+    row; other years are not touched. Rows are matched to table columns by
+    name. Each task sorts its rows by folder and pick-up time, without a
     shuffle, so row-group statistics let window filters skip data.
     """
     name = qualified(db, FACT_TABLE)
-    table_cols = spark.table(name).columns
     rows = conform(trips, FACT_TRIPS).sortWithinPartitions(*FACT_PARTITIONS, "tpepPickupDateTime")
     if mode == "append":
-        rows.select(*table_cols).write.insertInto(name)
+        rows.select(*spark.table(name).columns).write.insertInto(name)
         return
     if mode != "replace":
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
-    view = f"faregrid_load_{uuid.uuid4().hex[:12]}"
-    rows.createOrReplaceTempView(view)
-    try:
-        data_cols = ", ".join(f"`{c}`" for c in table_cols if c != "puYear")
-        for year in years or []:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (puYear={int(year)}, puMonth) "
-                      f"SELECT {data_cols} FROM {view} WHERE puYear = {int(year)}")
-    finally:
-        spark.catalog.dropTempView(view)
+    root = table_location(spark, name)
+    for year in years or []:
+        _replace_year(spark, name, root, rows.where(F.col("puYear") == int(year)), int(year))
+    spark.sql(f"REFRESH TABLE {name}")
+
+
+def _replace_year(spark: SparkSession, name: str, root: str, rows: DataFrame, year: int) -> None:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    path = f"{root}/_loads/puYear={year}-{stamp}-{uuid.uuid4().hex[:8]}"
+    rows.drop("puYear").write.partitionBy("puMonth").parquet(path)
+    written = {r[0] for r in spark.read.parquet(path).select("puMonth").distinct().collect()}
+    existing = set()
+    for row in spark.sql(f"SHOW PARTITIONS {name} PARTITION (puYear = {year})").collect():
+        parts = dict(p.split("=", 1) for p in row[0].split("/"))
+        existing.add(int(parts["puMonth"]))
+    added = []
+    for month in sorted(written):
+        folder = f"{path}/puMonth={month}"
+        if month in existing:
+            spark.sql(f"ALTER TABLE {name} PARTITION (puYear = {year}, puMonth = {month}) SET LOCATION '{folder}'")
+        else:
+            added.append(f"PARTITION (puYear = {year}, puMonth = {month}) LOCATION '{folder}'")
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+    for month in sorted(existing - written):
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (puYear = {year}, puMonth = {month})")

@@ -6,6 +6,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from faregrid.plans import pipeline
 from faregrid.schemas import FACT_TRIPS, SPECS_BY_NAME
@@ -212,3 +213,16 @@ def test_refreshing_in_pieces_equals_refreshing_once(spark, data_root, pieces):
         pipeline.refresh(spark, split, start, end, trips=trips, null_safe=True, full_groups=True)
     for name in SPECS_BY_NAME:
         assert_same_rows(summary(spark, split, name), summary(spark, once, name))
+
+
+def test_failed_replace_leaves_the_year_as_it_was(spark, landing, db):
+    from faregrid.operators.window import with_duration
+    pipeline.ingest(spark, landing, db, 2023, 2024)
+    before = tables.read_fact(spark, db).collect()
+    broken = with_duration(raw_trips(spark)).withColumn(
+        "fareAmount", F.expr("CAST(raise_error('load stopped') AS DOUBLE)"))
+    with pytest.raises(Exception, match="load stopped"):
+        tables.write_trips(spark, broken, db, mode="replace", years=[2024])
+    assert_same_rows(tables.read_fact(spark, db).collect(), before)
+    pipeline.ingest(spark, landing, db, 2024, 2024, mode="replace")
+    assert_same_rows(tables.read_fact(spark, db).collect(), before)
