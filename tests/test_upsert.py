@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import collections
+import contextlib
+import io
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -79,3 +83,35 @@ def test_matches_a_brute_force_merge(spark, target, source):
             again = upsert(frame(spark, [tuple(r) for r in out.collect()]), frame(spark, source), ["k"],
                            null_safe=True)
             assert_same_rows(again.collect(), expected)
+
+
+def test_a_hot_stored_key_is_split_across_tasks(spark):
+    """A third of the stored rows share the NULL key; adaptive execution splits that join partition."""
+    settings_ = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                 "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings_}
+    for key, value in settings_.items():
+        spark.conf.set(key, value)
+    try:
+        key = F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise((F.col("id") % 100).cast("string"))
+        target = spark.range(30000).select(key.alias("k"), F.col("id").alias("v"))
+        source = spark.range(101).select(F.when(F.col("id") == 100, F.lit(None)).otherwise(
+            F.col("id").cast("string")).alias("k"), (F.col("id") * 1000).alias("v"))
+        merged = upsert(target, source, ["k"], null_safe=True, validate=False)
+        rows = merged.collect()
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            merged.explain()
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+    assert "SortMergeJoin(skew=true)" in text.getvalue()
+    expected = collections.Counter((None, 100000) if i % 3 == 0 else (str(i % 100), (i % 100) * 1000)
+                                   for i in range(30000))
+    assert collections.Counter(tuple(r) for r in rows) == expected
