@@ -41,19 +41,22 @@ def duplicate_trips(trips: DataFrame) -> DataFrame:
     """Records delivered more than once: their 23 raw values and ``copies``, the number of occurrences.
 
     Rows are the same record when every column is equal, NULL equal to NULL.
-    Grouping wide rows would shuffle the whole table, so candidates are found
-    first from a 64-bit hash of each row: only the hash is shuffled, and only
-    rows whose hash repeats are grouped exactly, which also resolves hash
-    collisions. Both aggregations combine partially before their shuffle, so
-    a record repeated very many times stays cheap.
+    Candidates are found first from a 64-bit hash of each row: only the hash
+    is shuffled, and only rows whose hash repeats are grouped exactly, which
+    also resolves hash collisions. When adaptive execution measures the set of
+    repeated hashes small enough to broadcast, unique rows are never shuffled.
+    Otherwise the semi-join shuffles rows by their hash, and the exact
+    grouping, keyed by the hash first, reuses that partitioning instead of
+    shuffling the rows again. Both aggregations combine partially before
+    their shuffle, so a record repeated very many times stays cheap.
     """
     rows = conform(trips, RAW_TRIPS)
     columns = rows.columns
     hashed = rows.withColumn("_row_hash", F.xxhash64(*[_hashable(rows, c) for c in columns]))
     repeated = (hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select("_row_hash"))
-    candidates = hashed.join(repeated, "_row_hash", "left_semi").drop("_row_hash")
-    return (candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    candidates = hashed.join(repeated, "_row_hash", "left_semi")
+    return (candidates.groupBy("_row_hash", *columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1).select(*columns, "copies"))
 
 
