@@ -22,8 +22,13 @@ def _parser() -> argparse.ArgumentParser:
     def window_args(p):
         p.add_argument("--start", type=dt.date.fromisoformat, required=True, help="first pick-up day, YYYY-MM-DD")
         p.add_argument("--end", type=dt.date.fromisoformat, required=True, help="last pick-up day, YYYY-MM-DD")
-        for flag in ("null-safe", "full-groups", "true-units", "prune"):
-            p.add_argument(f"--{flag}", action="store_true")
+        flags = {"null-safe": "match NULL keys to NULL keys, so reruns update instead of adding rows",
+                 "full-groups": "recompute fare totals, cost per mile and speeds over whole groups",
+                 "true-units": "use the duration as minutes in fare per minute and speed",
+                 "prune": "read only the folders of the window's months (drops misfiled trips)"}
+        for flag, helps in flags.items():
+            p.add_argument(f"--{flag}", action="store_true", help=helps)
+        p.add_argument("--parallelism", type=int, default=4, help="summaries refreshed at once (default 4)")
 
     for name, helps in (("ingest", "load landed years into the fact table"),
                         ("refresh", "refresh the nine summaries for a window"),
@@ -43,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     options = {}
     if args.command != "ingest":
         options = dict(null_safe=args.null_safe, full_groups=args.full_groups, true_units=args.true_units,
-                       prune=args.prune)
+                       prune=args.prune, parallelism=args.parallelism)
     if args.command == "ingest":
         pipeline.ingest(spark, args.root, args.db, args.first_year, args.last_year, mode=args.mode)
     elif args.command == "refresh":
