@@ -226,3 +226,13 @@ def test_failed_replace_leaves_the_year_as_it_was(spark, landing, db):
     assert_same_rows(tables.read_fact(spark, db).collect(), before)
     pipeline.ingest(spark, landing, db, 2024, 2024, mode="replace")
     assert_same_rows(tables.read_fact(spark, db).collect(), before)
+
+
+def test_append_after_replace_adds_to_the_switched_partitions(spark, landing, db):
+    pipeline.ingest(spark, landing, db, 2023, 2024)
+    pipeline.ingest(spark, landing, db, 2024, 2024, mode="replace")
+    pipeline.ingest(spark, landing, db, 2024, 2024)
+    years = sorted(r.puYear for r in tables.read_fact(spark, db).collect())
+    assert years == [2023] + [2024] * 10
+    pipeline.ingest(spark, landing, db, 2024, 2024, mode="replace")
+    assert tables.read_fact(spark, db).count() == 6
