@@ -110,10 +110,10 @@ def upsert_stored(spark: SparkSession, db: str, table: str, spec: SummarySpec, s
     is empty and nothing changed.
     """
     source = materialize(source)
+    if source.isEmpty():
+        return None
     if spec.time_key:
         months = [r[0] for r in source.select(tables.month_of(spec)).distinct().collect()]
-        if not months:
-            return None
         stored = tables.read_months(spark, db, table, spec, months)
         merged = upsert(stored, source, spec.keys, spec.measures, null_safe=null_safe, candidates=candidates,
                         validate=False)

@@ -236,3 +236,11 @@ def test_append_after_replace_adds_to_the_switched_partitions(spark, landing, db
     assert years == [2023] + [2024] * 10
     pipeline.ingest(spark, landing, db, 2024, 2024, mode="replace")
     assert tables.read_fact(spark, db).count() == 6
+
+
+def test_a_window_without_trips_leaves_every_table_on_its_snapshot(spark, loaded):
+    pipeline.refresh(spark, loaded, *JAN)
+    name = tables.qualified(loaded, "avg_speed_per_zone_pair")
+    location = tables.table_location(spark, name)
+    pipeline.refresh(spark, loaded, D(2030, 1, 1), D(2030, 1, 31))
+    assert tables.table_location(spark, name) == location
