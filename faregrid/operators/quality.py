@@ -29,6 +29,20 @@ def misfiled_trips(trips: DataFrame) -> DataFrame:
     )
 
 
+def folder_lag(trips: DataFrame) -> DataFrame:
+    """Trips per landed folder and lag: months from the UTC pick-up month to the folder's month.
+
+    Lag 0 is a trip filed in its own month, 1 a trip that landed one month
+    late, negative values trips filed early; a NULL pick-up has a NULL lag.
+    The largest lags show how many folders past a window a pruned read would
+    have to include to keep late trips.
+    """
+    folder = F.col("puYear") * 12 + F.col("puMonth")
+    picked = utc_year(PICKUP) * 12 + utc_month(PICKUP)
+    return (trips.groupBy("puYear", "puMonth", (folder - picked).cast("int").alias("lag_months"))
+            .agg(F.count(F.lit(1)).alias("trip_count")))
+
+
 def _hashable(df: DataFrame, name: str):
     """Column ``name`` with -0.0 read as 0.0, so values that compare equal also hash equal."""
     col = F.col(name)

@@ -180,6 +180,12 @@ def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.misfiled_trips(raw)
 
 
+def folder_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per landed folder and months between pick-up and folder."""
+    raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir.rstrip('/')}/yellow_trips.parquet")
+    return quality.folder_lag(raw)
+
+
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip records delivered more than once, with their number of copies."""
     raw = spark.read.schema(RAW_TRIPS).parquet(f"{data_dir.rstrip('/')}/yellow_trips.parquet")

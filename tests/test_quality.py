@@ -57,3 +57,15 @@ def test_reconciliation_agrees_with_null_keys_and_is_zero_when_empty(spark):
     assert len(set(row)) == 1 and row.window_trips == 9
     (empty,) = quality.window_count_reconciliation(trips, D(2024, 2, 1), D(2024, 1, 1)).collect()
     assert tuple(empty) == (0, 0, 0, 0, 0)
+
+
+def test_folder_lag_matches_a_brute_force_count(spark):
+    trips = odd_rows(spark)
+    expected = collections.Counter()
+    for r in trips.collect():
+        pickup = r.tpepPickupDateTime
+        lag = None if pickup is None else (r.puYear * 12 + r.puMonth) - (pickup.year * 12 + pickup.month)
+        expected[(r.puYear, r.puMonth, lag)] += 1
+    got = quality.folder_lag(trips)
+    assert got.columns == ["puYear", "puMonth", "lag_months", "trip_count"]
+    assert_same_rows(got.collect(), [k + (n,) for k, n in expected.items()])
