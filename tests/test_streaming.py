@@ -102,3 +102,30 @@ def test_a_long_stream_keeps_a_bounded_number_of_snapshots(spark):
     doubled = trips.unionByName(trips.where("puMonth IN (1, 2)"))
     expected = A.yellow_taxi_trips_by_hour(with_duration(doubled)).collect()
     assert_same_rows(tables.read_summary(spark, db, "yellow_taxi_trips_by_hour", A.S.BY_HOUR).collect(), expected)
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Drop the newest commit marker of a checkpoint this test wrote, as if the query died before committing."""
+    import glob
+    import os
+    commits = sorted(glob.glob(checkpoint.replace("file:", "") + "/commits/[0-9]*"), key=lambda p: int(p.rsplit("/", 1)[1]))
+    folder, batch = commits[-1].rsplit("/", 1)
+    os.remove(commits[-1])
+    if os.path.exists(f"{folder}/.{batch}.crc"):
+        os.remove(f"{folder}/.{batch}.crc")
+
+
+def test_a_replayed_batch_loads_and_counts_nothing_twice(spark):
+    root, fact, load_ckpt, count_ckpt = (fresh_path(spark, p) for p in ("landing", "fact", "ckpt", "ckpt"))
+    db = new_db(spark)
+    land(raw_trips(spark), root)
+    stream_ingest(spark, root, fact, load_ckpt).awaitTermination()
+    stream_trips_by_hour(spark, root, db, count_ckpt).awaitTermination()
+    _forget_last_commit(load_ckpt)
+    _forget_last_commit(count_ckpt)
+    stream_ingest(spark, root, fact, load_ckpt).awaitTermination()
+    stream_trips_by_hour(spark, root, db, count_ckpt).awaitTermination()
+    trips = with_duration(raw_trips(spark))
+    assert_same_rows(with_duration(spark.read.parquet(fact)).collect(), trips.collect())
+    assert_same_rows(tables.read_summary(spark, db, "yellow_taxi_trips_by_hour", A.S.BY_HOUR).collect(),
+                     A.yellow_taxi_trips_by_hour(trips).collect())
