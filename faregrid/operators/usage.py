@@ -98,3 +98,25 @@ def usage_report(usage: DataFrame, timeline: DataFrame, profiles: list[str] | tu
     paired = per_run_usage.join(periods, "run_id")
     report = paired.groupBy(*REPORT_KEYS).agg(F.sum("units").cast(DBU_TYPE).alias("DBUs"))
     return report.select(*REPORT_COLUMNS)
+
+
+def usage_by_profile(usage: DataFrame, timeline: DataFrame, label_key: str = "PROFILE") -> DataFrame:
+    """``DBUs`` per run label (``run_name``), SKU, product and usage day, over every labelled or unlabelled run.
+
+    Pairing follows :func:`usage_report`: usage counts once per period of its
+    run, and usage without a known run drops out. Labels are kept exactly as
+    stored; runs without the label (missing key or NULL map) form the NULL
+    group. Usage is summed per run and day before the join.
+    """
+    periods = run_periods(timeline, label_key).select("run_id", "run_name")
+    per_run_usage = (
+        usage.select("sku_name", "billing_origin_product", "usage_date",
+                     F.col("usage_metadata").getField("job_run_id").alias("run_id"), "usage_quantity")
+        .where(F.col("run_id").isNotNull())
+        .groupBy("sku_name", "billing_origin_product", "usage_date", "run_id")
+        .agg(F.sum("usage_quantity").alias("units"))
+    )
+    report = (per_run_usage.join(periods, "run_id")
+              .groupBy("run_name", "sku_name", "billing_origin_product", "usage_date")
+              .agg(F.sum("units").cast(DBU_TYPE).alias("DBUs")))
+    return report.select("run_name", "sku_name", "billing_origin_product", "usage_date", "DBUs")

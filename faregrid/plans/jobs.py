@@ -22,6 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from faregrid.operators import quality
+from faregrid.operators.usage import usage_by_profile as _usage_by_profile
 from faregrid.operators.usage import usage_report as _usage_report
 from faregrid.operators.window import trips_in_window as _trips_in_window
 from faregrid.operators.window import with_duration
@@ -221,6 +222,11 @@ def usage_report_detail_label(spark: SparkSession, data_dir: str,
                          profiles, "PROFILE_DTL")
 
 
+def usage_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute units per run profile label (NULL for unlabelled runs), SKU, product and day."""
+    return _usage_by_profile(read_table(spark, data_dir, "billing_usage"), read_table(spark, data_dir, "run_timeline"))
+
+
 # ---------------------------------------------------------------- refreshes of stored tables
 
 def _refresh_stored(name: str, spark: SparkSession, data_dir: str,

@@ -12,7 +12,7 @@ import pytest
 from faregrid.operators import quality
 from faregrid.operators import summaries as A
 from faregrid.operators.upsert import upsert
-from faregrid.operators.usage import usage_report
+from faregrid.operators.usage import usage_by_profile, usage_report
 from faregrid.operators.window import trips_in_window, with_duration
 from faregrid.plans import pipeline
 from faregrid.session import fresh_path
@@ -48,7 +48,8 @@ def test_no_summary_or_check_runs_python(spark, scanned_trips, data_root):
                quality.window_count_reconciliation(scanned_trips, *JAN)]
     usage = spark.read.parquet(f"{data_root}/sf0.001/billing_usage.parquet")
     timeline = spark.read.parquet(f"{data_root}/sf0.001/run_timeline.parquet")
-    frames += [usage_report(usage, timeline), usage_report(usage, timeline, per_run=True)]
+    frames += [usage_report(usage, timeline), usage_report(usage, timeline, per_run=True),
+               usage_by_profile(usage, timeline), quality.folder_lag(scanned_trips)]
     for df in frames:
         text = plan(df)
         assert "PythonUDF" not in text and "EvalPython" not in text, text

@@ -95,3 +95,13 @@ def test_usage_by_run_pairs_each_record_with_each_period(spark):
     pairs = usage_by_run(u, run_periods(tl))
     assert sorted((str(r.usage_quantity), r.run_id, r.elapsed_run_minutes, r.run_name) for r in pairs.collect()) == [
         ("1.000000", "r1", 15, "adhoc"), ("1.000000", "r1", 60, "batch_aggr")]
+
+
+def test_usage_by_profile_keeps_every_label_and_unlabelled_runs(spark):
+    from faregrid.operators.usage import usage_by_profile
+    u = usage(spark, [("S", "JOBS", "1", r, "ORIGINAL") for r in ("a", "b", "c", "d")]
+              + [("S", "JOBS", "2", "a", "ORIGINAL"), ("S", "JOBS", "9", None, "ORIGINAL")])
+    tl = timeline(spark, [("a", t(0), t(1), "batch_aggr"), ("a", t(1), t(2), "batch_aggr"),
+                          ("b", t(0), t(1), "Batch_Aggr"), ("c", t(0), t(1), None), ("d", t(0), t(1), "")])
+    got = [(r.run_name, r.DBUs) for r in usage_by_profile(u, tl).collect()]
+    assert_same_rows(got, [("batch_aggr", Decimal("6")), ("Batch_Aggr", Decimal("1")), (None, Decimal("2"))])
