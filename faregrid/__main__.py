@@ -28,6 +28,8 @@ def _parser() -> argparse.ArgumentParser:
                  "prune": "read only the folders of the window's months (drops misfiled trips)"}
         for flag, helps in flags.items():
             p.add_argument(f"--{flag}", action="store_true", help=helps)
+        p.add_argument("--prune-margin", type=int, nargs=2, default=(0, 0), metavar=("BEFORE", "AFTER"),
+                       help="with --prune, also read this many folder months before and after the window")
         p.add_argument("--parallelism", type=int, default=4, help="summaries refreshed at once (default 4)")
 
     for name, helps in (("ingest", "load landed years into the fact table"),
@@ -48,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     options = {}
     if args.command != "ingest":
         options = dict(null_safe=args.null_safe, full_groups=args.full_groups, true_units=args.true_units,
-                       prune=args.prune, parallelism=args.parallelism)
+                       prune=args.prune, prune_margin=tuple(args.prune_margin), parallelism=args.parallelism)
     if args.command == "ingest":
         pipeline.ingest(spark, args.root, args.db, args.first_year, args.last_year, mode=args.mode)
     elif args.command == "refresh":

@@ -31,16 +31,24 @@ def pickup_in_window(start: dt.date, end: dt.date, pickup: str = PICKUP) -> Colu
     return (F.col(pickup) >= lo) & (F.col(pickup) < hi)
 
 
-def folder_months_between(start: dt.date, end: dt.date) -> Column:
+def _shift_month(day: dt.date, months: int) -> tuple[int, int]:
+    index = day.year * 12 + day.month - 1 + months
+    return index // 12, index % 12 + 1
+
+
+def folder_months_between(start: dt.date, end: dt.date, margin: tuple[int, int] = (0, 0)) -> Column:
     """The landed folder ``(puYear, puMonth)`` lies between the months of ``start`` and ``end``.
 
-    Equal to ``puYear * 100 + puMonth BETWEEN ...``, but written as plain
-    comparisons over the partition columns: a partitioned table prunes
-    folders with it, and a flat Parquet input pushes it into the scan.
+    ``margin`` widens the range by that many months before the start and
+    after the end. Equal to ``puYear * 100 + puMonth BETWEEN ...``, but
+    written as plain comparisons over the partition columns: a partitioned
+    table prunes folders with it, and a flat Parquet input pushes it into the scan.
     """
+    first_year, first_month = _shift_month(start, -margin[0])
+    last_year, last_month = _shift_month(end, margin[1])
     year, month = F.col("puYear"), F.col("puMonth")
-    after_start = (year > start.year) | ((year == start.year) & (month >= start.month))
-    before_end = (year < end.year) | ((year == end.year) & (month <= end.month))
+    after_start = (year > first_year) | ((year == first_year) & (month >= first_month))
+    before_end = (year < last_year) | ((year == last_year) & (month <= last_month))
     return after_start & before_end
 
 

@@ -68,9 +68,10 @@ def window_candidates(spec: SummarySpec, start: dt.date, end: dt.date) -> Column
 
 
 def summary_source(name: str, trips: DataFrame, start: dt.date, end: dt.date, *, full_groups: bool = False,
-                   true_units: bool = False, prune: bool = False) -> DataFrame:
+                   true_units: bool = False, prune: bool = False,
+                   prune_margin: tuple[int, int] = (0, 0)) -> DataFrame:
     """The rows a refresh of ``name`` upserts for the window."""
-    window = trips_in_window(trips, start, end, prune=prune)
+    window = trips_in_window(trips, start, end, prune=prune, prune_margin=prune_margin)
     if full_groups and name in WHOLE_GROUP_SUMMARIES:
         return A.full_groups(name, trips, window, true_units=true_units)
     return A.summarize(name, window, true_units=true_units)
@@ -78,7 +79,7 @@ def summary_source(name: str, trips: DataFrame, start: dt.date, end: dt.date, *,
 
 def refresh_summary(spark: SparkSession, db: str, name: str, trips: DataFrame, start: dt.date, end: dt.date, *,
                     table: str | None = None, null_safe: bool = False, full_groups: bool = False,
-                    true_units: bool = False, prune: bool = False) -> None:
+                    true_units: bool = False, prune: bool = False, prune_margin: tuple[int, int] = (0, 0)) -> None:
     """Recompute summary ``name`` over the window and upsert it into its stored table.
 
     ``table`` names the stored table (default: the summary's own name); a
@@ -89,7 +90,8 @@ def refresh_summary(spark: SparkSession, db: str, name: str, trips: DataFrame, s
         return
     spec = SPECS_BY_NAME[name]
     table = table or name
-    source = summary_source(name, trips, start, end, full_groups=full_groups, true_units=true_units, prune=prune)
+    source = summary_source(name, trips, start, end, full_groups=full_groups, true_units=true_units, prune=prune,
+                            prune_margin=prune_margin)
     if not tables.table_exists(spark, db, table):
         # Upserting into an empty table yields the source itself.
         tables.create_summary(spark, db, spec, table, initial=source)
@@ -127,7 +129,8 @@ def upsert_stored(spark: SparkSession, db: str, table: str, spec: SummarySpec, s
 
 def refresh(spark: SparkSession, db: str, start: dt.date, end: dt.date, *, trips: DataFrame | None = None,
             names: tuple[str, ...] | None = None, targets: dict[str, str] | None = None, null_safe: bool = False,
-            full_groups: bool = False, true_units: bool = False, prune: bool = False, parallelism: int = 4) -> None:
+            full_groups: bool = False, true_units: bool = False, prune: bool = False,
+            prune_margin: tuple[int, int] = (0, 0), parallelism: int = 4) -> None:
     """Refresh the summaries (all nine by default) for the window ``start..end``.
 
     ``trips`` defaults to the fact table of ``db``; ``targets`` maps a summary
@@ -147,7 +150,8 @@ def refresh(spark: SparkSession, db: str, start: dt.date, end: dt.date, *, trips
 
     def run(name: str) -> None:
         refresh_summary(spark, db, name, all_trips, start, end, table=(targets or {}).get(name),
-                        null_safe=null_safe, full_groups=full_groups, true_units=true_units, prune=prune)
+                        null_safe=null_safe, full_groups=full_groups, true_units=true_units, prune=prune,
+                        prune_margin=prune_margin)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = [pool.submit(run, name) for name in selected]

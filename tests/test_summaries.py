@@ -118,3 +118,12 @@ def test_full_groups_recompute_touched_groups_over_all_trips(spark):
                      [("1", "2", (10 / 0.008333 + 3 / 0.005 + 1 / 0.0025) / 3)])
     assert_same_rows(rows(A.full_groups("total_fare_per_vendor_month", trips, mid_jan)),
                      [(None, 2024, 1, 4.0), ("V1", 2023, 12, -5.0)])
+
+
+def test_a_pruning_margin_keeps_trips_filed_in_nearby_folders(spark):
+    trips = with_duration(raw_trips(spark))
+    unpruned = trips_in_window(trips, *JAN).collect()
+    assert len(trips_in_window(trips, *JAN, prune=True).collect()) == len(unpruned) - 1
+    assert_same_rows(trips_in_window(trips, *JAN, prune=True, prune_margin=(1, 0)).collect(), unpruned)
+    december = trips_in_window(trips, D(2023, 12, 1), D(2023, 12, 31), prune=True, prune_margin=(0, 1))
+    assert december.count() == 0
