@@ -53,3 +53,17 @@ def test_session_time_zone_does_not_move_buckets(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert in_zone == in_utc == [(dt.date(2014, 3, 9), 6, 20), (dt.date(2014, 1, 1), 0, -3), (None, None, None)]
+
+
+@settings(max_examples=8, deadline=None)
+@given(start=st.dates(dt.date(2012, 1, 1), dt.date(2016, 12, 31)), days=st.integers(0, 500),
+       before=st.integers(0, 14), after=st.integers(0, 14))
+def test_folder_month_range_matches_month_arithmetic(spark, start, days, before, after):
+    from faregrid.functions import folder_months_between
+    end = start + dt.timedelta(days=days)
+    folders = [(y, m) for y in range(2010, 2019) for m in range(1, 13)]
+    df = spark.createDataFrame(folders, "puYear int, puMonth int")
+    got = sorted(tuple(r) for r in df.where(folder_months_between(start, end, (before, after))).collect())
+    lo = start.year * 12 + start.month - 1 - before
+    hi = end.year * 12 + end.month - 1 + after
+    assert got == [(y, m) for y, m in folders if lo <= y * 12 + m - 1 <= hi]
