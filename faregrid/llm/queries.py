@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm import bpe, mixing, quality, toxicity
+from faregrid.llm import bpe, mixing, quality, toxicity, vector_dedup, vector_search
 from faregrid.llm.calibration import DECISION
 from faregrid.session import materialize
 
@@ -59,3 +59,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     return bpe.token_digests(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate links and components of all embeddings."""
+    return vector_dedup.link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth."""
+    return vector_search.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
