@@ -69,17 +69,18 @@ def _up_to(order: list[int], sizes: dict[int, int], words: float) -> tuple[list[
 
 
 def mix(docs: DataFrame, targets: dict, shards: int = 16, seed: int = 0, id_column: str = "doc_id",
-        source_column: str = "source", size_column: str = "size") -> DataFrame:
+        source_column: str = "source", size_column: str = "size", sizes: DataFrame | None = None) -> DataFrame:
     """Rows of ``docs`` as often as the mix takes them, with ``shard`` and ``place`` (random order within the shard).
 
     ``targets`` gives the words wanted of each source; a source without a target is left out, null is a source like any
     other. No row is taken more than ``ceil(target / size of its source)`` times. The same input and seed give the same
     mix, however the rows are partitioned. Rows with equal ids go together. Columns named ``shard`` or ``place`` are
-    replaced. An empty table gives an empty mix.
+    replaced. An empty table gives an empty mix. ``sizes`` may hold the ids, sources and sizes of the same rows, where they
+    are cheaper to read than from ``docs``, which then needs no sizes.
     """
     spark, rng = docs.sparkSession, np.random.default_rng(seed)
-    sized = docs.select(F.col(source_column).alias("source"), F.col(size_column).alias("size"),
-                        _bucket(seed, id_column).alias("block"), _bucket(seed + 1, id_column).alias("part"))
+    sized = (docs if sizes is None else sizes).select(F.col(source_column).alias("source"), F.col(size_column).alias("size"),
+                                                     _bucket(seed, id_column).alias("block"), _bucket(seed + 1, id_column).alias("part"))
     blocks: dict = {}
     for row in sized.groupBy("source", "block").agg(F.sum("size").alias("size")).collect():
         blocks.setdefault(row.source, {})[row.block] = int(row["size"] or 0)

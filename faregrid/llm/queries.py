@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm import bpe, mixing, quality, toxicity, vector_dedup, vector_search
+from faregrid.llm import bpe, jaccard_join, mixing, quality, repeats, toxicity, vector_dedup, vector_search
 from faregrid.llm.calibration import DECISION
 from faregrid.session import materialize
 
@@ -69,3 +69,14 @@ def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings, by inner product, of every twentieth."""
     return vector_search.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when passages of 50 bytes and more that an earlier document has are removed."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), 50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles, directly or over others."""
+    return jaccard_join.near_copies(_table(spark, data_dir, "documents"), words=4, percent=85)
