@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregrid.session import materialize
 
 
+def local_roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes 0 to n-1, the smallest node of their component under the given links."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[left], root[right])
+        new = root.copy()
+        np.minimum.at(new, left, low)
+        np.minimum.at(new, right, low)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on an edge; the component is its smallest node.
 

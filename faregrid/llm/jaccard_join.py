@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregrid.llm.blocks import by_group, group_of, in_blocks, in_order, pack_hashes, replies, unpack_hashes, unpacked
-from faregrid.llm.components import components
+from faregrid.llm.components import components, local_roots
 from faregrid.session import materialize
 
 #: Documents of a region that one task compares with another such part.
@@ -122,10 +122,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
     members = materialize(blocks.join(levels, "block", "left").select("block", "rows", "levels")
                           .mapInArrow(place, "id long, n long, twin binary, hashes binary, pivots array<long>"))
     twins = materialize(members.where("twin IS NOT NULL").groupBy("twin").agg(F.min("id").alias("class")))
-    firsts = members.where("twin IS NOT NULL").join(twins, "twin").where(F.col("id") == F.col("class")).dropDuplicates(["twin"])
-    firsts = materialize(firsts.select("class", "hashes", "pivots"))
-
-    seats = firsts.select("class", F.explode("pivots").alias("pivot"))
+    firsts = members.select("id", "twin", "pivots").join(twins, "twin").where(F.col("id") == F.col("class"))
+    seats = materialize(firsts.select("class", F.explode("pivots").alias("pivot")).distinct())
     heads = seats.groupBy("pivot").agg(F.min("class").alias("head"), F.count("*").alias("n")).where("n > 1")
     regions = components(seats.join(heads, "pivot").where("class > head").select("class", "head"))
     regions = regions.select(F.col("node").alias("class"), F.col("component").alias("region"))
@@ -140,10 +138,12 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["class"].to_numpy()
-        i, j = link_region([np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()], percent)
-        return pa.table({"a": ids[i], "b": ids[j]})
+        root = local_roots(len(ids), *link_region([np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()], percent))
+        linked = root != np.arange(len(ids))
+        return pa.table({"a": ids[linked], "b": ids[root[linked]]})
 
-    links = seats.join(firsts.select("class", "hashes"), "class").groupBy("cell").applyInArrow(compare, "a long, b long")
+    hashes = members.where("hashes IS NOT NULL").select(F.col("id").alias("class"), "hashes")
+    links = seats.join(hashes, "class").groupBy("cell").applyInArrow(compare, "a long, b long")
     reached = components(links)
     by_twin = twins.join(reached, F.col("class") == F.col("node"), "left").select("twin", F.coalesce("component", "class").alias("component"))
     return (members.select("id", "n", "twin").join(by_twin, "twin", "left")

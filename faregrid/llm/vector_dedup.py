@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregrid.llm.components import components
+from faregrid.llm.components import components, local_roots
 from faregrid.llm.vectors import matrix, usable
 from faregrid.session import materialize
 
@@ -34,20 +34,6 @@ def bucket_keys(unit: np.ndarray, seed: int = 11) -> np.ndarray:
     return (steps.reshape(len(unit), TABLES, PROJECTIONS) + 32) @ (64 ** np.arange(PROJECTIONS))
 
 
-def local_roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For nodes 0 to n-1, the smallest node of their component under the given links."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[left], root[right])
-        new = root.copy()
-        np.minimum.at(new, left, low)
-        np.minimum.at(new, right, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def link_vectors(rows: DataFrame, threshold: float = 0.93, id_column: str = "vec_id", vector_column: str = "embedding",
                  label_column: str = "label") -> DataFrame:
     """``(<id_column>, n_links, component_id, kept)`` for every row of ``rows``.
