@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from faregrid.session import materialize
 
 #: Text of a block, and text of the corpus for each group that answers.
-BLOCK_BYTES, GROUP_BYTES, LEAST_BITS = 4 << 20, 64 << 20, 5
+BLOCK_BYTES, GROUP_BYTES, LEAST_BITS = 2 << 20, 64 << 20, 5
 
 
 def by_group(groups: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -36,7 +37,7 @@ def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, options = TaskContext.get().partitionId() << 32, pa.ipc.IpcWriteOptions(compression="zstd")
         for batch in batches:
-            sizes = np.cumsum([len(t) if t else 0 for t in batch.column("text").cast(pa.binary()).to_pylist()])
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
             for _, rows in by_group(sizes // BLOCK_BYTES):
                 own, sink = batch.slice(rows.start, rows.stop - rows.start), pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, own.schema, options=options) as writer:

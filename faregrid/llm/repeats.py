@@ -25,6 +25,10 @@ from faregrid.llm.blocks import by_group, group_of, in_blocks, in_order, pack_ha
 GRAM = 16
 #: Window positions handled at a time, so that intermediate arrays stay in the processor's cache.
 STRIDE = 1 << 16
+#: Text whose positions are sorted together, unless one bucket has more.
+SORTED_BYTES = 1 << 20
+#: Texts are settled in finer groups than buckets, by this many bits.
+TEXT_BITS = 3
 LAST_ID = np.iinfo(np.int64).max
 
 
@@ -57,7 +61,7 @@ class Stretches:
         self.data = data[self.offsets[0]:self.offsets[-1]]
         self.offsets = self.offsets - self.offsets[0]
         ids = batch.column("doc_id").cast(pa.int64()).fill_null(LAST_ID).to_numpy(zero_copy_only=False)
-        self.length, starts, values = length, [], []
+        self.length, self.bits, starts, values = length, bits, [], []
         for at in range(0, len(self.data) - length + 1, STRIDE):
             minima = _window_minima(self.data[at:at + STRIDE + length - 1], length)
             new = np.flatnonzero(np.concatenate([[True], minima[1:] != minima[:-1]]))
@@ -103,6 +107,7 @@ class Stretches:
         np.minimum.at(self.least, self.text, self.ids)
         self.text_bucket = np.zeros(len(seen), np.int64)
         self.text_bucket[self.text] = self.bucket
+        self.text_group = group_of(self.buckets[self.text_bucket], self.bits + TEXT_BITS)
 
 
 def refine(data: bytes, length: int) -> np.ndarray:
@@ -144,16 +149,21 @@ def later_windows(texts: list[bytes], ids: np.ndarray, buckets: np.ndarray, leng
     later = np.zeros(int(count.sum()), bool)
     _, inverse, members = np.unique(bucket, return_inverse=True, return_counts=True)
     several = members[inverse] > 1
-    if several.any():
-        own = np.flatnonzero(several)
-        unique = list(seen)
-        refined = refine(b"".join([unique[i] for i in own.tolist()]), length)
-        at = np.cumsum(sizes[own]) - sizes[own]
-        refined = _spread(refined, at, count[own])
-        owner = np.repeat(least[own], count[own])
+    own = np.flatnonzero(several)
+    own = own[np.argsort(bucket[own], kind="stable")]
+    unique = list(seen)
+    # Whole buckets at a time, so that sorting takes little memory.
+    new = np.diff(bucket[own], prepend=-1) != 0
+    batch = np.maximum.accumulate(np.where(new, np.cumsum(sizes[own]) // SORTED_BYTES, 0))
+    for _, part in by_group(batch):
+        part = own[part]
+        refined = refine(b"".join([unique[i] for i in part.tolist()]), length)
+        refined = _spread(refined, np.cumsum(sizes[part]) - sizes[part], count[part])
+        owner = np.repeat(least[part], count[part])
         earliest = np.full(int(refined.max()) + 1, LAST_ID)
         np.minimum.at(earliest, refined, owner)
-        later[np.repeat(several, count)] = earliest[refined] < owner
+        windows = np.repeat(first[part] - np.cumsum(count[part]) + count[part], count[part]) + np.arange(len(owner))
+        later[windows] = earliest[refined] < owner
     return _spread(later, first[text], count[text]) | np.repeat(least[text] < ids, count[text])
 
 
@@ -162,7 +172,7 @@ def _bits(packed: bytes, n: int) -> np.ndarray:
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``docs`` with ``kept`` (bytes left of each text), ``n_bytes``, ``n_removed`` and ``n_spans``.
+    """``docs`` with ``kept`` (the bytes left) for ``text``, and with ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Removed is each byte covered by a string of ``length`` bytes (at least 24) that also starts in a document with a smaller
     ``doc_id``, judged on the texts as given. ``n_spans`` counts the maximal runs removed. A null text is empty. A null id
@@ -201,7 +211,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def ask_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, _, own in opened(batches):
             low = (own.buckets >> np.uint64(16)).astype(np.uint32)[own.text_bucket]
-            for group, part in by_group(own.group[own.text_bucket]):
+            for group, part in by_group(own.text_group):
                 texts = own.texts[part]
                 yield pa.RecordBatch.from_pydict({
                     "group": [group], "block": [row["block"]], "texts": [zstandard.compress(b"".join(texts), 3)],
@@ -225,24 +235,25 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         for row, batch, own in opened(batches):
             count = np.fromiter(map(len, own.texts), np.int64, len(own.texts)) - length + 1
             later = [_bits(packed, int(count[part].sum())) for packed, (_, part)
-                     in zip(in_order(row["later"]), by_group(own.group[own.text_bucket]))]
+                     in zip(in_order(row["later"]), by_group(own.text_group))]
             later = np.concatenate([np.zeros(0, bool), *later])
             removed = _spread(later, (np.cumsum(count) - count)[own.text], own.count) | np.repeat(own.least[own.text] < own.ids, own.count)
             starts = _spread(np.arange(len(own.data)), own.start, own.count)[removed]
-            edges = np.zeros(len(own.data) + 1, np.int32)
-            edges[starts] += 1
-            np.add.at(edges, starts + length, -1)
-            gone = np.cumsum(edges)[:-1] > 0
+            edges = np.zeros(len(own.data) + 1, np.int8)  # a window starts and ends at most once at a place
+            edges[starts] = 1
+            edges[starts + length] -= 1
+            gone = np.cumsum(edges, dtype=np.int32)[:-1] > 0
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
             heads = own.offsets[:-1][np.diff(own.offsets) > 0]
             begins[heads] = gone[heads]
-            total = lambda marks: np.diff(np.concatenate([[0], np.cumsum(marks)])[own.offsets])
+            total = lambda marks: np.diff(np.append(np.int32(0), np.cumsum(marks, dtype=np.int32))[own.offsets]).astype(np.int64)
             n_bytes, n_removed = np.diff(own.offsets), total(gone)
             offsets = np.concatenate([[0], np.cumsum(n_bytes - n_removed)]).astype(np.int32)
             kept = pa.Array.from_buffers(pa.binary(), len(n_bytes), [None, pa.py_buffer(offsets), pa.py_buffer(own.data[~gone].tobytes())])
-            yield pa.RecordBatch.from_arrays([*batch.columns, kept, *(pa.array(x, pa.int64()) for x in (n_bytes, n_removed, total(begins)))],
-                                             names=[*batch.schema.names, *new])
+            others = [name for name in batch.schema.names if name != "text"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in others), kept, *(pa.array(x, pa.int64()) for x in (n_bytes, n_removed, total(begins)))],
+                                             names=[*others, *new])
 
     reply = "block long, group long, bits binary"
     shared = blocks.mapInArrow(ask_buckets, "group long, block long, buckets binary, several binary")
@@ -250,7 +261,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     later = (blocks.join(shared, "block", "left").select("block", "rows", "shared")
              .mapInArrow(ask_texts, "group long, block long, texts binary, sizes binary, ids binary, buckets binary"))
     later = replies(later.groupBy("group").applyInArrow(answer_texts, reply), "later")
-    schema = T.StructType([*docs.schema.fields, T.StructField("kept", T.BinaryType()),
+    schema = T.StructType([*docs.drop("text").schema.fields, T.StructField("kept", T.BinaryType()),
                            *(T.StructField(name, T.LongType()) for name in new[1:])])
     return (blocks.join(shared, "block", "left").join(later, "block", "left").select("block", "rows", "shared", "later")
             .mapInArrow(cut, schema))

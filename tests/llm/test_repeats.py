@@ -52,7 +52,7 @@ def test_removed_bytes_equal_brute_force(spark, seed, parts, monkeypatch):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, n_bytes int")
     result = repeats.remove_repeats(docs)
-    assert result.columns == ["doc_id", "text", "kept", "n_bytes", "n_removed", "n_spans"] and result.count() == 0
+    assert result.columns == ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"] and result.count() == 0
 
 
 def test_refined_buckets_are_equal_strings():
