@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from faregrid.llm.vectors import matrix, usable
 
 #: Rows of a shard and queries that visit it together, on average; a leaf's rows at most.
-SHARD_ROWS, QUERY_ROWS, LEAF_ROWS = 2048, 4096, 64
+SHARD_ROWS, QUERY_ROWS, LEAF_ROWS = 8192, 4096, 64
 
 
 class VantageTree:
