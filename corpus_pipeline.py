@@ -34,7 +34,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         return kept.map(lambda data: bytes(data).decode(errors="ignore"))
 
     cut = repeats.remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, decoded("kept")).otherwise(F.col("text"))
+    text = F.when(F.col("n_removed") > 0, decoded("kept")).otherwise(F.col("kept").cast("string"))
     cut = cut.withColumn("text", text).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     size = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", size).select(docs.columns)
