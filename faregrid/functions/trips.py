@@ -25,10 +25,10 @@ def pickup_in_window(start: dt.date, end: dt.date, pickup: str = PICKUP) -> Colu
 
     A half-open range of plain timestamp literals, so Parquet can push it down
     and skip row groups; NULL pick-ups are excluded; ``start > end`` selects nothing.
+    ``date.max`` as ``end`` leaves the window open.
     """
-    lo = F.lit(day_start(start))
-    hi = F.lit(day_start(end + dt.timedelta(days=1)))
-    return (F.col(pickup) >= lo) & (F.col(pickup) < hi)
+    since = F.col(pickup) >= F.lit(day_start(start))
+    return since if end == dt.date.max else since & (F.col(pickup) < F.lit(day_start(end + dt.timedelta(days=1))))
 
 
 def _shift_month(day: dt.date, months: int) -> tuple[int, int]:

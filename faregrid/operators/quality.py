@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from faregrid.functions import utc_month, utc_year
 from faregrid.operators import summaries as A
@@ -43,35 +42,14 @@ def folder_lag(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trip_count")))
 
 
-def _hashable(df: DataFrame, name: str):
-    """Column ``name`` with -0.0 read as 0.0, so values that compare equal also hash equal."""
-    col = F.col(name)
-    if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
-        return F.when(col == 0, F.lit(0.0)).otherwise(col)
-    return col
-
-
 def duplicate_trips(trips: DataFrame) -> DataFrame:
     """Records delivered more than once: their 23 raw values and ``copies``, the number of occurrences.
 
-    Rows are the same record when every column is equal, NULL equal to NULL.
-    Candidates are found first from a 64-bit hash of each row: only the hash
-    is shuffled, and only rows whose hash repeats are grouped exactly, which
-    also resolves hash collisions. When adaptive execution measures the set of
-    repeated hashes small enough to broadcast, unique rows are never shuffled.
-    Otherwise the semi-join shuffles rows by their hash, and the exact
-    grouping, keyed by the hash first, reuses that partitioning instead of
-    shuffling the rows again. Both aggregations combine partially before
-    their shuffle, so a record repeated very many times stays cheap.
+    Rows are the same record when every column is equal, NULL equal to NULL. One grouping over all columns: copies are
+    combined before the shuffle, so a record repeated very many times costs one row per task.
     """
     rows = conform(trips, RAW_TRIPS)
-    columns = rows.columns
-    hashed = rows.withColumn("_row_hash", F.xxhash64(*[_hashable(rows, c) for c in columns]))
-    repeated = (hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("_row_hash"))
-    candidates = hashed.join(repeated, "_row_hash", "left_semi")
-    return (candidates.groupBy("_row_hash", *columns).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1).select(*columns, "copies"))
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def window_count_reconciliation(trips: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

@@ -158,19 +158,27 @@ def full_groups(name: str, all_trips: DataFrame, window_trips: DataFrame, true_u
 
     A window covering part of a month then gives the same month totals as one
     covering the whole month. The touched groups are the keys of the window's
-    own summary (NULL equal to NULL). Catalyst moves the semi-join with those
-    keys below the aggregation; the key set is bounded by the zone, vendor and
-    month domains, so adaptive execution broadcasts it after measuring it and
-    trips are filtered map-side before partial aggregation. Trips are first
-    restricted to the touched folder months where the key holds them, which
-    lets a partitioned table skip other folders.
+    one covering the whole month. The touched groups are the keys of the window's
+    own summary (NULL equal to NULL).
+
+    Where the key holds the folder month, the touched months are collected (at
+    most one for each folder) and filter the trips as literals, so a partitioned
+    table skips the other folders and no trip is shuffled before it is
+    aggregated. Zone pairs are bounded by the zones; there Catalyst moves the
+    semi-join with the touched pairs below the aggregation.
     """
     keys = list(S.SPECS_BY_NAME[name].keys)
     touched = summarize(name, window_trips, true_units).select(*keys)
+    by_month = {"puYear", "puMonth"} <= set(keys)
     source = all_trips
-    if {"puYear", "puMonth"} <= set(keys):
-        months = touched.select("puYear", "puMonth").distinct()
-        source = source.join(months, ["puYear", "puMonth"], "left_semi")
+    if by_month:
+        months = touched.select("puYear", "puMonth").distinct().collect()
+        source = source.where(reduce(lambda a, b: a | b, [
+            F.col("puYear").eqNullSafe(F.lit(y)) & F.col("puMonth").eqNullSafe(F.lit(m)) for y, m in months], F.lit(False)))
     full = summarize(name, source, true_units)
+    if set(keys) == {"puYear", "puMonth"}:
+        return full
     touched, touched_keys = renamed_keys(touched, keys, "_touched_")
-    return full.join(touched, key_match(full, touched, keys, touched_keys, null_safe=True), "left_semi")
+    match = key_match(full, touched, keys, touched_keys, null_safe=True)
+    # An inner join stays above the aggregation; the touched keys are unique, so it repeats no group.
+    return full.join(touched, match).select(*full.columns) if by_month else full.join(touched, match, "left_semi")

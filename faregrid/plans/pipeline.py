@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.functions import day_start
+from faregrid.functions.trips import pickup_in_window
 from faregrid.operators import summaries as A
 from faregrid.operators.upsert import upsert
 from faregrid.operators.window import trips_in_window, with_duration
@@ -62,8 +62,7 @@ def window_candidates(spec: SummarySpec, start: dt.date, end: dt.date) -> Column
     if "trip_date" in spec.keys:
         return F.col("trip_date").between(F.lit(start), F.lit(end))
     if "trip_hour" in spec.keys:
-        return (F.col("trip_hour") >= F.lit(day_start(start))) & (
-            F.col("trip_hour") < F.lit(day_start(end + dt.timedelta(days=1))))
+        return pickup_in_window(start, end, "trip_hour")
     return None
 
 

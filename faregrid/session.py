@@ -34,12 +34,14 @@ def build_session(master: str | None = None, app_name: str = "faregrid", conf: d
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, else the session's warehouse folder.
+    """The shared folder named by ``spark.checkpoint.dir``; on a single machine, else the warehouse folder.
 
     Jobs that must write intermediate or scratch tables put them here, because
     on a cluster these are the folders every executor is promised to reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return root.rstrip("/")

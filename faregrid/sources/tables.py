@@ -72,14 +72,23 @@ def register_fact(spark: SparkSession, db: str, path: str) -> str:
     """Register the fact folder at ``path`` (for instance one fed by a stream) as ``db``'s fact table.
 
     Reads through the table see the same rows as reads of the folder: for a
-    stream-fed folder, only files its sink has committed.
+    stream-fed folder, only files its sink has committed; for any other, the
+    partitions found there now.
     """
     name = qualified(db, FACT_TABLE)
     parts = ", ".join(FACT_PARTITIONS)
     spark.sql(f"CREATE TABLE {name} ({ddl(FACT_TRIPS)}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
+    if not _is_stream_fed(spark, path):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return name
 
 
+def _is_stream_fed(spark: SparkSession, path: str) -> bool:
+    """Whether a stream's file sink keeps its log in the folder; reads then see only what that log names."""
+    log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_spark_metadata")
+    return log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log)
+
+
 def read_fact(spark: SparkSession, db: str) -> DataFrame:
     """The fact table in declared column order."""
     return conform(spark.table(qualified(db, FACT_TABLE)), FACT_TRIPS)
@@ -233,25 +242,48 @@ def write_trips(spark: SparkSession, trips: DataFrame, db: str, mode: str = "app
     row; other years are not touched. Rows are matched to table columns by
     name. Each task sorts its rows by folder and pick-up time, without a
     shuffle, so row-group statistics let window filters skip data.
+
+    A folder fed by a stream can only be written by that stream: anything
+    else would stay invisible, so it is refused before any write.
     """
     name = qualified(db, FACT_TABLE)
+    root = table_location(spark, name)
+    if _is_stream_fed(spark, root):
+        raise ValueError(f"{name} is fed by a stream; rows written by a load would not be seen")
     rows = conform(trips, FACT_TRIPS).sortWithinPartitions(*FACT_PARTITIONS, "tpepPickupDateTime")
     if mode == "append":
+        _add_new_months(spark, name, root, trips)
         rows.select(*spark.table(name).columns).write.insertInto(name)
         return
     if mode != "replace":
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
-    root = table_location(spark, name)
     for year in years or []:
         _replace_year(spark, name, root, rows.where(F.col("puYear") == int(year)), int(year))
     spark.sql(f"REFRESH TABLE {name}")
 
 
-def _replace_year(spark: SparkSession, name: str, root: str, rows: DataFrame, year: int) -> None:
+def _load_path(root: str, year: int) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    path = f"{root}/_loads/puYear={year}-{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{root}/_loads/puYear={year}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _add_new_months(spark: SparkSession, name: str, root: str, trips: DataFrame) -> None:
+    """Give each month of ``trips`` that the table lacks a fresh folder.
+
+    Its default folder may still hold rows from before the month was dropped.
+    """
+    present = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    months = [(r[0], r[1]) for r in trips.select(*FACT_PARTITIONS).distinct().collect()]
+    added = [f"PARTITION (puYear = {y}, puMonth = {m}) LOCATION '{_load_path(root, y)}/puMonth={m}'"
+             for y, m in sorted(m for m in months if None not in m) if f"puYear={y}/puMonth={m}" not in present]
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+
+
+def _replace_year(spark: SparkSession, name: str, root: str, rows: DataFrame, year: int) -> None:
+    path = _load_path(root, year)
     rows.drop("puYear").write.partitionBy("puMonth").parquet(path)
-    written = {r[0] for r in spark.read.parquet(path).select("puMonth").distinct().collect()}
+    written = {r[0] for r in spark.read.schema(rows.drop("puYear").schema).parquet(path).select("puMonth").distinct().collect()}
     existing = set()
     for row in spark.sql(f"SHOW PARTITIONS {name} PARTITION (puYear = {year})").collect():
         parts = dict(p.split("=", 1) for p in row[0].split("/"))

@@ -244,3 +244,53 @@ def test_a_window_without_trips_leaves_every_table_on_its_snapshot(spark, loaded
     location = tables.table_location(spark, name)
     pipeline.refresh(spark, loaded, D(2030, 1, 1), D(2030, 1, 31))
     assert tables.table_location(spark, name) == location
+
+
+def _months(trips, *months):
+    from faregrid.operators.window import with_duration
+    return with_duration(trips.where(F.col("puYear") == 2024).limit(4)).crossJoin(
+        trips.sparkSession.createDataFrame([(m,) for m in months], "m int")).withColumn("puMonth", F.col("m")).drop("m")
+
+
+def test_append_does_not_bring_back_rows_of_a_dropped_month(spark, db):
+    tables.create_fact(spark, db)
+    trips = raw_trips(spark)
+    n = _months(trips, 1).count()
+    tables.write_trips(spark, _months(trips, 1, 2), db)
+    tables.write_trips(spark, _months(trips, 1), db, mode="replace", years=[2024])
+    tables.write_trips(spark, _months(trips, 2), db, mode="replace", years=[2024])
+    tables.write_trips(spark, _months(trips, 1), db)
+    found = {r.puMonth: r["count"] for r in tables.read_fact(spark, db).groupBy("puMonth").count().collect()}
+    assert found == {1: n, 2: n}
+
+
+def test_replacing_a_year_with_no_rows_empties_it(spark, landing, db):
+    pipeline.ingest(spark, landing, db, 2023, 2024)
+    tables.write_trips(spark, _months(raw_trips(spark), 1).where("false"), db, mode="replace", years=[2024])
+    assert {r.puYear for r in tables.read_fact(spark, db).collect()} == {2023}
+
+
+def test_registered_folder_of_a_batch_load_shows_its_rows(spark, landing, db):
+    from faregrid.operators.window import with_duration
+    path = fresh_path(spark, "test-fact")
+    with_duration(raw_trips(spark)).write.partitionBy("puYear", "puMonth").parquet(path)
+    tables.register_fact(spark, db, path)
+    assert tables.read_fact(spark, db).count() == raw_trips(spark).count()
+
+
+@pytest.mark.parametrize("mode", ["append", "replace"])
+def test_loading_into_a_stream_fed_table_is_refused(spark, landing, db, mode):
+    from faregrid.streaming.ingest import stream_ingest
+    path = fresh_path(spark, "test-fact")
+    stream_ingest(spark, landing, path, fresh_path(spark, "test-checkpoint")).awaitTermination()
+    tables.register_fact(spark, db, path)
+    before = tables.read_fact(spark, db).count()
+    with pytest.raises(ValueError, match="stream"):
+        pipeline.ingest(spark, landing, db, 2024, 2024, mode=mode)
+    assert before == tables.read_fact(spark, db).count() > 0
+
+
+def test_open_ended_window_includes_all_later_trips(spark, landing, db):
+    pipeline.ingest(spark, landing, db, 2023, 2024)
+    pipeline.refresh(spark, db, D(2000, 1, 1), D.max)
+    assert summary(spark, db, "trips_per_vendor")

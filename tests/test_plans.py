@@ -77,3 +77,25 @@ def test_pruned_window_reads_only_its_folders_from_a_partitioned_table(spark):
 def test_folder_months_reach_a_flat_scan(scanned_trips):
     text = plan(trips_in_window(scanned_trips, *JAN, prune=True))
     assert "GreaterThanOrEqual(puMonth,1)" in text or "EqualTo(puYear,2024)" in text
+
+
+def test_whole_groups_filter_folders_by_literal_months(spark):
+    import datetime as dt
+
+    from faregrid.operators import summaries
+    from faregrid.operators.window import trips_in_window, with_duration
+    from faregrid.session import fresh_path
+    from tests.fixtures import raw_trips
+    path = fresh_path(spark, "test-partitioned")
+    with_duration(raw_trips(spark)).write.partitionBy("puYear", "puMonth").parquet(path)
+    trips = spark.read.parquet(path)
+    window = trips_in_window(trips, dt.date(2024, 1, 1), dt.date(2024, 1, 31))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in ("total_fare_per_vendor_month", "cost_per_mile_month"):
+            full = summaries.full_groups(name, trips, window)
+            text = full._jdf.queryExecution().optimizedPlan().toString()
+            assert "LeftSemi" not in text
+            assert full.count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

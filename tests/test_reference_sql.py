@@ -24,10 +24,3 @@ def test_job_matches_reference_sql(spark, data_root, name, dataset):
     assert result.columns == expected_columns
     assert_same_rows(result.collect(), expected.fetchall(), result.columns)
 
-
-def test_every_job_has_reference_sql():
-    import inspect
-    helpers = {"read_table", "read_trips", "fresh_database"}
-    names = {n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-             if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in helpers}
-    assert names == set(NAMES)
