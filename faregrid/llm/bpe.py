@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -25,7 +26,10 @@ LEAF_BYTES = 6
 #: Texts up to this many bytes are worth remembering.
 SHORT_BYTES = 32
 #: Encoded matches a worker remembers; the memory this takes does not depend on the input.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+
+#: Texts whose ids are held at a time.
+BATCH_ROWS = 256
 
 
 class BytePairCodec:
@@ -144,9 +148,13 @@ def tokenize(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_co
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(rank_file)
-        for batch in batches:
-            ids = pa.array([own.encode(t or "") for t in batch.column(1).to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=[id_column, "token_ids"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, BATCH_ROWS):
+                batch = whole.slice(at, BATCH_ROWS)
+                ids = [np.fromstring(own.encode_joined(t or ""), np.int32, sep=" ") for t in batch.column(1).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids))],
+                                                 names=[id_column, "token_ids"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(id_column, text_column).mapInArrow(encode, f"`{id_column}` {kind}, token_ids array<int>")
