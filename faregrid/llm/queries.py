@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm import bpe, jaccard_join, mixing, quality, repeats, toxicity, vector_dedup, vector_search
+from faregrid.llm import bpe, jaccard_join, mixing, packing, quality, repeats, toxicity, vector_dedup, vector_search
 from faregrid.llm.calibration import DECISION
 from faregrid.session import materialize
 
@@ -80,3 +80,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles, directly or over others."""
     return jaccard_join.near_copies(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of all documents in rows of 2048."""
+    return packing.pack(bpe.tokenize(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS)))
