@@ -15,10 +15,21 @@ from faregrid.llm import bpe, jaccard_join, mixing, repeats, toxicity
 from faregrid.session import fresh_path, materialize
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with what the stages work on, and all columns but the text in one, where no name of a stage clashes."""
+    return docs.select("doc_id", "source", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+
+
+def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Inverse of :func:`_set_aside`."""
+    return docs.select(*[F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones, doesn't reject."""
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.with_toxicity(docs, model, "_toxicity").where(~toxicity.is_toxic(F.col("_toxicity"))).drop("_toxicity")
+    clean = toxicity.with_toxicity(_set_aside(docs), model).where(~toxicity.is_toxic(F.col("toxicity")))
+    return _restored(clean, docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,15 +40,10 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; those of which only white space is left are dropped."""
-    @F.pandas_udf("string")
-    def decoded(kept):  # a cut can fall within a character; its other bytes go too
-        return kept.map(lambda data: bytes(data).decode(errors="ignore"))
-
-    cut = repeats.remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, decoded("kept")).otherwise(F.col("kept").cast("string"))
-    cut = cut.withColumn("text", text).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    size = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", size).select(docs.columns)
+    cut = repeats.remove_repeats(_set_aside(docs), as_text=True).withColumnRenamed("kept", "text")
+    cut = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    size = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("others").getField("n_chars"))
+    return _restored(cut.withColumn("others", F.col("others").withField("n_chars", size)), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +52,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     of_source = {r.source: int(r.words) for r in sizes.groupBy("source").agg(F.sum("size").alias("words")).collect()}
     targets = mixing.spread_targets(of_source, mixing.source_weights(list(of_source)), sum(of_source.values()))
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return mixing.in_shard_order(mixing.mix(docs, targets, shards, sizes=sizes), shards).select(docs.columns)
+    mixed = mixing.mix(_set_aside(docs), targets, shards, sizes=sizes)
+    return _restored(mixing.in_shard_order(mixed, shards), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

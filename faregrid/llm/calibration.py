@@ -27,15 +27,16 @@ class Calibration:
 def calibrate(values, positive, weights=None, false_cost: float = 1.0) -> Calibration:
     """Choose the cutoff with the best share of positives found, less ``false_cost`` times that of false alarms.
 
-    ``values`` may be single rows or histogram bins with ``weights``. Without both classes the cutoff is the median.
+    ``values`` may be single rows or histogram bins with ``weights``. Where all rows are of one class, any value
+    counts as that class; without rows, any counts as negative.
     """
     values, positive = np.asarray(values, float), np.asarray(positive, bool)
     weights = np.ones(len(values)) if weights is None else np.asarray(weights, float)
-    if not len(values):
-        return Calibration(0.0, 1.0)
+    if not positive.any():
+        return Calibration(math.inf, 1.0)
+    if positive.all():
+        return Calibration(-math.inf, 1.0)
     spread = max(float(np.std(values)) / 2, 1e-6)
-    if positive.all() or not positive.any():
-        return Calibration(float(np.median(values)), spread)
     levels, at = np.unique(values, return_inverse=True)
     found = np.bincount(at, weights * positive, len(levels))
     wrong = np.bincount(at, weights * ~positive, len(levels))

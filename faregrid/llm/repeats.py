@@ -171,13 +171,13 @@ def _bits(packed: bytes, n: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(packed, np.uint8), count=n).astype(bool)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (the bytes left) for ``text``, and with ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Removed is each byte covered by a string of ``length`` bytes (at least 24) that also starts in a document with a smaller
     ``doc_id``, judged on the texts as given. ``n_spans`` counts the maximal runs removed. A null text is empty. A null id
     counts as larger than all others; documents with equal ids don't affect each other. Columns of the four new names are
-    replaced, all others stay.
+    replaced, all others stay. With ``as_text``, ``kept`` is a string: of a character that a cut falls within, no byte stays.
     """
     new = ["kept", "n_bytes", "n_removed", "n_spans"]
     docs = docs.drop(*new)
@@ -251,6 +251,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             n_bytes, n_removed = np.diff(own.offsets), total(gone)
             offsets = np.concatenate([[0], np.cumsum(n_bytes - n_removed)]).astype(np.int32)
             kept = pa.Array.from_buffers(pa.binary(), len(n_bytes), [None, pa.py_buffer(offsets), pa.py_buffer(own.data[~gone].tobytes())])
+            if as_text:
+                kept = pa.array([k.decode(errors="ignore") for k in kept.to_pylist()], pa.string())
             others = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in others), kept, *(pa.array(x, pa.int64()) for x in (n_bytes, n_removed, total(begins)))],
                                              names=[*others, *new])
@@ -261,7 +263,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     later = (blocks.join(shared, "block", "left").select("block", "rows", "shared")
              .mapInArrow(ask_texts, "group long, block long, texts binary, sizes binary, ids binary, buckets binary"))
     later = replies(later.groupBy("group").applyInArrow(answer_texts, reply), "later")
-    schema = T.StructType([*docs.drop("text").schema.fields, T.StructField("kept", T.BinaryType()),
+    schema = T.StructType([*docs.drop("text").schema.fields, T.StructField("kept", T.StringType() if as_text else T.BinaryType()),
                            *(T.StructField(name, T.LongType()) for name in new[1:])])
     return (blocks.join(shared, "block", "left").join(later, "block", "left").select("block", "rows", "shared", "later")
             .mapInArrow(cut, schema))
