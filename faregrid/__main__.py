@@ -1,12 +1,19 @@
-"""Command line: ``python -m faregrid {ingest,refresh,daily-load} ...`` on the current Spark cluster."""
+"""Command line: ``python -m faregrid {setup,ingest,refresh,daily-load,usage-report} ...`` on the current Spark cluster.
+
+Each command runs in a process of its own, so the tables must live in a persistent catalog: name its metastore with
+``--metastore``, or configure Spark with one.
+"""
 
 from __future__ import annotations
 
 import argparse
 import datetime as dt
+import sys
 
+from faregrid.operators.usage import usage_report
 from faregrid.plans import pipeline
 from faregrid.session import build_session
+from faregrid.sources import tables
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -32,11 +39,30 @@ def _parser() -> argparse.ArgumentParser:
                        help="with --prune, also read this many folder months before and after the window")
         p.add_argument("--parallelism", type=int, default=4, help="summaries refreshed at once (default 4)")
 
+    def session_args(p):
+        p.add_argument("--metastore", metavar="URI", help="Hive metastore that keeps the tables, e.g. thrift://host:9083")
+        p.add_argument("--checkpoint-dir", help="folder shared by all executors, for intermediate results")
+        p.add_argument("--in-memory-catalog", action="store_true",
+                       help="run although the tables are forgotten when this process ends")
+
+    p = sub.add_parser("setup", help="create the database with its fact and summary tables, where absent")
+    p.add_argument("--db", required=True, help="database to hold the trip tables")
+    p.add_argument("--location", help="folder of a new database")
+    session_args(p)
+    p = sub.add_parser("usage-report", help="compute units of the job runs with given profile labels")
+    p.add_argument("--usage", required=True, help="table of metered usage")
+    p.add_argument("--timeline", required=True, help="table of job run periods")
+    p.add_argument("--profile", action="append", required=True, help="label to report; may be repeated")
+    p.add_argument("--label-key", default="PROFILE", help="run parameter that holds the label")
+    p.add_argument("--per-run", action="store_true", help="count usage once a run instead of once a run period")
+    p.add_argument("--output", help="folder to write as Parquet; without it the report is printed")
+    session_args(p)
     for name, helps in (("ingest", "load landed years into the fact table"),
                         ("refresh", "refresh the nine summaries for a window"),
                         ("daily-load", "load, then refresh")):
         p = sub.add_parser(name, help=helps)
         p.add_argument("--db", required=True, help="database holding the trip tables")
+        session_args(p)
         if name != "refresh":
             load_args(p)
         if name != "ingest":
@@ -46,7 +72,23 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    spark = build_session()
+    conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
+    spark = build_session(conf=conf, metastore=args.metastore)
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory" and not args.in_memory_catalog:
+        sys.exit("Spark's catalog is in memory: the next command would not find the tables. Name a metastore with "
+                 "--metastore, or pass --in-memory-catalog.")
+    if args.command == "setup":
+        tables.create_namespace(spark, args.db, args.location)
+        tables.create_fact(spark, args.db)
+        tables.create_summaries(spark, args.db)
+        return
+    if args.command == "usage-report":
+        report = usage_report(spark.table(args.usage), spark.table(args.timeline), args.profile, args.label_key, args.per_run)
+        if args.output:
+            report.write.parquet(args.output)
+        else:
+            print(report.orderBy(*report.columns).toPandas().to_string(index=False))
+        return
     options = {}
     if args.command != "ingest":
         options = dict(null_safe=args.null_safe, full_groups=args.full_groups, true_units=args.true_units,

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 from faregrid.functions import minutes_between
 
 REPORT_COLUMNS = ["sku_name", "billing_origin_product", "usage_date", "DBUs", "elapsed_run_minutes"]
-REPORT_KEYS = ["sku_name", "billing_origin_product", "usage_date", "elapsed_run_minutes"]
 DBU_TYPE = T.DecimalType(28, 6)
 
 
@@ -78,26 +77,28 @@ def usage_report(usage: DataFrame, timeline: DataFrame, profiles: list[str] | tu
     ``per_run=True`` first collapses each run to its whole elapsed time, so
     each usage record counts once. ``record_type`` is ignored: retractions
     subtract.
-
-    Usage is summed per run and day before the join. Sums distribute over the
-    pairing, so the result is exact, and a run holding a large share of all
-    usage reaches the join as a handful of rows instead of a hot key.
     """
     if per_run:
         periods = whole_runs(timeline, list(profiles), label_key)
     else:
         periods = (run_periods(timeline, label_key).where(F.col("run_name").isin(list(profiles)))
                    .select("run_id", "elapsed_run_minutes"))
-    per_run_usage = (
-        usage.select("sku_name", "billing_origin_product", "usage_date",
-                     F.col("usage_metadata").getField("job_run_id").alias("run_id"), "usage_quantity")
-        .where(F.col("run_id").isNotNull())
-        .groupBy("sku_name", "billing_origin_product", "usage_date", "run_id")
-        .agg(F.sum("usage_quantity").alias("units"))
-    )
-    paired = per_run_usage.join(periods, "run_id")
-    report = paired.groupBy(*REPORT_KEYS).agg(F.sum("units").cast(DBU_TYPE).alias("DBUs"))
-    return report.select(*REPORT_COLUMNS)
+    return _units_by(usage, periods, "elapsed_run_minutes").select(*REPORT_COLUMNS)
+
+
+def _units_by(usage: DataFrame, periods: DataFrame, column: str) -> DataFrame:
+    """``DBUs`` per SKU, product, usage day and ``column`` of the run periods that usage pairs with.
+
+    Usage is summed per run and day and equal periods of a run are counted
+    before the join, so a run with many periods or much usage meets as few
+    rows; sums distribute over the pairing, so the result is exact.
+    """
+    keys = ["sku_name", "billing_origin_product", "usage_date"]
+    used = (usage.select(*keys, F.col("usage_metadata").getField("job_run_id").alias("run_id"), "usage_quantity")
+            .where(F.col("run_id").isNotNull()).groupBy(*keys, "run_id").agg(F.sum("usage_quantity").alias("units")))
+    counted = periods.groupBy("run_id", column).agg(F.count(F.lit(1)).cast("decimal(9,0)").alias("times"))
+    units = F.sum(F.col("units") * F.col("times")).cast(DBU_TYPE).alias("DBUs")
+    return used.join(counted, "run_id").groupBy(*keys, column).agg(units)
 
 
 def usage_by_profile(usage: DataFrame, timeline: DataFrame, label_key: str = "PROFILE") -> DataFrame:
@@ -106,17 +107,7 @@ def usage_by_profile(usage: DataFrame, timeline: DataFrame, label_key: str = "PR
     Pairing follows :func:`usage_report`: usage counts once per period of its
     run, and usage without a known run drops out. Labels are kept exactly as
     stored; runs without the label (missing key or NULL map) form the NULL
-    group. Usage is summed per run and day before the join.
+    group.
     """
     periods = run_periods(timeline, label_key).select("run_id", "run_name")
-    per_run_usage = (
-        usage.select("sku_name", "billing_origin_product", "usage_date",
-                     F.col("usage_metadata").getField("job_run_id").alias("run_id"), "usage_quantity")
-        .where(F.col("run_id").isNotNull())
-        .groupBy("sku_name", "billing_origin_product", "usage_date", "run_id")
-        .agg(F.sum("usage_quantity").alias("units"))
-    )
-    report = (per_run_usage.join(periods, "run_id")
-              .groupBy("run_name", "sku_name", "billing_origin_product", "usage_date")
-              .agg(F.sum("units").cast(DBU_TYPE).alias("DBUs")))
-    return report.select("run_name", "sku_name", "billing_origin_product", "usage_date", "DBUs")
+    return _units_by(usage, periods, "run_name").select("run_name", "sku_name", "billing_origin_product", "usage_date", "DBUs")

@@ -18,16 +18,18 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faregrid.operators import quality
 from faregrid.operators.usage import usage_by_profile as _usage_by_profile
 from faregrid.operators.usage import usage_report as _usage_report
 from faregrid.operators.window import trips_in_window as _trips_in_window
 from faregrid.operators.window import with_duration
-from faregrid.plans.pipeline import refresh_summary, summary_source
-from faregrid.schemas import RAW_TRIPS, SPECS_BY_NAME
+from faregrid.plans.pipeline import refresh, refresh_summary, summary_source
+from faregrid.schemas import RAW_TRIPS, SPECS_BY_NAME, SUMMARY_SPECS
 from faregrid.session import fresh_path
 from faregrid.sources import tables
 
@@ -46,6 +48,13 @@ STORED_TABLES = {
     "fare_per_mile_minute": "zone_pair_hour_fares",
 }
 
+#: The summary's name and the columns of all nine tables.
+REFRESHED_COLUMNS = [
+    "summary", "vendorID", "puLocationId", "doLocationId", "trip_date", "trip_hour", "pickup_hour", "ride_type", "puYear",
+    "puMonth", "trip_count", "total_fare", "tip_fraction", "cost_per_mile", "avg_fare_per_mile", "avg_fare_per_minute",
+    "avg_speed_mph",
+]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -303,6 +312,24 @@ def refresh_fare_per_mile_minute_null_safe(spark: SparkSession, data_dir: str) -
     return _refresh_stored("fare_per_mile_minute", spark, data_dir, [(START, END)], null_safe=True)
 
 
+def refresh_all_null_safe(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
+    """Refresh all nine summaries twice for one window, a NULL key matching a NULL key.
+
+    Returns every stored row after each refresh (``refresh`` 1 or 2, ``summary``
+    and the columns of all tables); a rerun leaves the stored rows as they were.
+    """
+    db, trips, path = fresh_database(spark), read_trips(spark, data_dir), fresh_path(spark, "refreshed")
+    for spec in SUMMARY_SPECS:
+        stored = read_table(spark, data_dir, STORED_TABLES[spec.name]) if spec.name in STORED_TABLES else None
+        tables.create_summary(spark, db, spec, initial=stored)
+    for number in (1, 2):
+        refresh(spark, db, start, end, trips=trips, null_safe=True)
+        stored = [tables.read_summary(spark, db, spec.name, spec).withColumn("summary", F.lit(spec.name)) for spec in SUMMARY_SPECS]
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stored)
+        rows.select(F.lit(number).alias("refresh"), *REFRESHED_COLUMNS).write.parquet(path, mode="append")
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- refreshes from empty tables
 
 def _refresh_halves(name: str, spark: SparkSession, data_dir: str) -> DataFrame:

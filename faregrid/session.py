@@ -23,13 +23,20 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "faregrid", conf: dict | None = None) -> SparkSession:
-    """Return a session with :data:`RECOMMENDED_CONF` plus ``conf`` applied."""
+def build_session(master: str | None = None, app_name: str = "faregrid", conf: dict | None = None,
+                  metastore: str | None = None) -> SparkSession:
+    """Return a session with :data:`RECOMMENDED_CONF` plus ``conf`` applied.
+
+    Tables outlive the process if ``metastore`` gives the address of a Hive
+    metastore, or if Spark is configured with a persistent catalog.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
+    if metastore:
+        builder = builder.config("spark.hadoop.hive.metastore.uris", metastore).enableHiveSupport()
     return builder.getOrCreate()
 
 

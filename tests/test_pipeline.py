@@ -192,10 +192,51 @@ def test_arguments_are_typed(spark, db):
 def test_command_line_loads_and_refreshes(spark, landing, db):
     from faregrid.__main__ import main
     main(["daily-load", "--db", db, "--root", landing, "--first-year", "2023", "--last-year", "2024",
-          "--start", "2024-01-01", "--end", "2024-01-31", "--null-safe"])
+          "--start", "2024-01-01", "--end", "2024-01-31", "--null-safe", "--in-memory-catalog"])
     assert len(summary(spark, db, "trips_per_vendor")) == 4
 
 
+def test_command_line_sets_up_and_reports_usage(spark, data_root, capsys):
+    from faregrid.__main__ import main
+    name = f"test_{uuid.uuid4().hex[:10]}"
+    main(["setup", "--db", name, "--location", fresh_path(spark, "test-warehouse"), "--in-memory-catalog"])
+    assert spark.table(f"{name}.trips_per_vendor").count() == tables.read_fact(spark, name).count() == 0
+    for table in ("billing_usage", "run_timeline"):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").createOrReplaceTempView(table)
+    main(["usage-report", "--usage", "billing_usage", "--timeline", "run_timeline", "--profile", "batch_aggr", "--in-memory-catalog"])
+    assert "elapsed_run_minutes" in capsys.readouterr().out
+
+
+def test_command_line_refuses_a_catalog_that_forgets_the_tables(tmp_path):
+    import os
+    import pathlib
+    import subprocess
+    import sys
+    home = str(pathlib.Path(pipeline.__file__).parents[2])
+    done = subprocess.run([sys.executable, "-m", "faregrid", "setup", "--db", "taxi"], cwd=tmp_path, capture_output=True, text=True,
+                          timeout=120, env={**os.environ, "PYTHONPATH": home})
+    assert done.returncode == 1 and "--metastore" in done.stderr
+    assert not [p for p in tmp_path.rglob("*") if p.is_file()]
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    from types import SimpleNamespace
+
+    from faregrid.session import shared_root
+    conf = {"spark.sql.warehouse.dir": "/tmp/warehouse"}
+    session = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(session)
+
+
+def test_a_null_safe_rerun_of_all_summaries_changes_nothing(spark, data_root):
+    from faregrid.plans.jobs import refresh_all_null_safe
+    rows = refresh_all_null_safe(spark, f"{data_root}/odd")
+    first, second = (rows.where(F.col("refresh") == n).drop("refresh").collect() for n in (1, 2))
+    assert {r.summary for r in first} == set(SPECS_BY_NAME)
+    assert_same_rows(second, first)
+
+
 @pytest.mark.parametrize("pieces", [[(D(2014, 1, 1), D(2014, 3, 31))],
                                     [(D(2014, 1, 1), D(2014, 1, 20)), (D(2014, 1, 21), D(2014, 3, 31))],
                                     [(D(2014, 2, 1), D(2014, 3, 31)), (D(2014, 1, 1), D(2014, 2, 14))]])
