@@ -111,3 +111,24 @@ def usage_by_profile(usage: DataFrame, timeline: DataFrame, label_key: str = "PR
     """
     periods = run_periods(timeline, label_key).select("run_id", "run_name")
     return _units_by(usage, periods, "run_name").select("run_name", "sku_name", "billing_origin_product", "usage_date", "DBUs")
+
+
+def run_costs(usage: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Runs, their ``DBUs`` and mean length by the ``profile`` and ``profile_detail`` labels they were started with.
+
+    A run's labels are those of its earliest period (of the smaller labels, if
+    several start then) and may be NULL. Its usage counts once, retractions
+    subtract, and a run without usage costs 0. Periods without a run id are left out.
+    """
+    start = F.col("period_start_time")
+    labels = [run_label(timeline, "PROFILE").alias("profile"), run_label(timeline, "PROFILE_DTL").alias("profile_detail")]
+    runs = timeline.where("run_id IS NOT NULL").groupBy("run_id").agg(
+        F.min(F.struct(start.isNull().alias("unknown"), start.alias("start"), *labels)).alias("first"),
+        F.min(start).alias("began"), F.max("period_end_time").alias("ended"))
+    units = (usage.groupBy(F.col("usage_metadata").getField("job_run_id").alias("run_id"))
+             .agg(F.sum("usage_quantity").alias("units")))
+    return (runs.join(units, "run_id", "left").groupBy("first.profile", "first.profile_detail")
+            .agg(F.count(F.lit(1)).alias("run_count"), F.coalesce(F.sum("units"), F.lit(0)).cast(DBU_TYPE).alias("DBUs"),
+                 F.avg(minutes_between("began", "ended")).alias("avg_run_minutes"))
+            .select("profile", "profile_detail", "run_count", "DBUs",
+                    (F.col("DBUs").cast("double") / F.col("run_count")).alias("dbus_per_run"), "avg_run_minutes"))

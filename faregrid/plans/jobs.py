@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.operators import quality
+from faregrid.operators.usage import run_costs
 from faregrid.operators.usage import usage_by_profile as _usage_by_profile
 from faregrid.operators.usage import usage_report as _usage_report
 from faregrid.operators.window import trips_in_window as _trips_in_window
@@ -236,6 +237,11 @@ def usage_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _usage_by_profile(read_table(spark, data_dir, "billing_usage"), read_table(spark, data_dir, "run_timeline"))
 
 
+def run_cost_by_cluster_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What runs cost and how long they take, by the cluster and workload labels they were started with."""
+    return run_costs(read_table(spark, data_dir, "billing_usage"), read_table(spark, data_dir, "run_timeline"))
+
+
 # ---------------------------------------------------------------- refreshes of stored tables
 
 def _refresh_stored(name: str, spark: SparkSession, data_dir: str,
