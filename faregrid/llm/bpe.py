@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 #: Split pattern that belongs to the byte-level rank files.
@@ -27,6 +28,8 @@ LEAF_BYTES = 6
 SHORT_BYTES = 32
 #: Encoded matches a worker remembers; the memory this takes does not depend on the input.
 REMEMBERED = 200_000
+#: The compiled encoder fails on runs of white space about ten times this long.
+LONG_SPACE = 100_000
 
 #: Texts whose ids are held at a time.
 BATCH_ROWS = 256
@@ -140,6 +143,20 @@ def codec(path: str) -> BytePairCodec:
     return BytePairCodec(read_ranks(path))
 
 
+@lru_cache(maxsize=2)
+def fast_encoder(path: str) -> Callable[[str], list[int]]:
+    """A compiled encoder with the ids of :func:`codec`, which still takes the texts whose white space is too long for it."""
+    compiled = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+    long_space = regex.compile(rf"\s{{{LONG_SPACE}}}")
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_SPACE and long_space.search(text):
+            return codec(path).encode(text)
+        return compiled.encode_ordinary(text)
+
+    return encode
+
+
 def tokenize(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row ``(<id_column>, token_ids)`` per row of ``docs``; a null or empty text has no ids.
 

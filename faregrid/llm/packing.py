@@ -14,8 +14,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from faregrid.llm import bpe
+
 #: Tokens whose pieces are placed together.
 BATCH_TOKENS = 1 << 20
+#: Rows written at a time.
+BATCH_ROWS = 256
+
+RESULT = "pack long, doc_ids array<long>, input_ids array<int>, ends array<int>, positions array<int>"
 
 
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
@@ -51,6 +57,53 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return rows
 
 
+def _matrix(pieces: list[tuple[int | None, np.ndarray]], number: int, length: int, padding: int) -> pa.RecordBatch:
+    """The rows of ``pieces``, numbered from ``number``."""
+    rows = best_fit([len(ids) for _, ids in pieces], length)
+    counting = np.arange(length, dtype=np.int32)
+    input_ids, positions = np.full((len(rows), length), padding, np.int32), np.empty((len(rows), length), np.int32)
+    docs, ends = [], []
+    for k, row in enumerate(rows):
+        at = 0
+        ends.append(0)
+        for i in row:
+            doc, ids = pieces[i]
+            stop = at + len(ids)
+            input_ids[k, at:stop], positions[k, at:stop] = ids, counting[:len(ids)]
+            docs.append(doc)
+            ends.append(stop)
+            at = stop
+        positions[k, at:] = counting[:length - at]
+    starts, full = np.cumsum([0, *map(len, rows)], dtype=np.int32), np.arange(len(rows) + 1, dtype=np.int32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(number + full[:-1].astype(np.int64)), pa.ListArray.from_arrays(starts, pa.array(docs, pa.int64())),
+         pa.ListArray.from_arrays(full * length, input_ids.ravel()), pa.ListArray.from_arrays(starts + full, pa.array(ends, pa.int32())),
+         pa.ListArray.from_arrays(full * length, positions.ravel())],
+        names=["pack", "doc_ids", "input_ids", "ends", "positions"])
+
+
+def _packed(documents: Iterator[tuple[int | None, np.ndarray]], length: int, padding: int) -> Iterator[pa.RecordBatch]:
+    """Pack a task's documents, :data:`BATCH_TOKENS` or a little more at a time."""
+    number, waiting, held = TaskContext.get().partitionId() << 32, [], 0
+
+    def placed() -> Iterator[pa.RecordBatch]:
+        found = _matrix(waiting, number, length, padding)
+        return (found.slice(at, BATCH_ROWS) for at in range(0, found.num_rows, BATCH_ROWS))
+
+    for doc, ids in documents:
+        for at in range(0, len(ids), length):
+            piece = ids[at:at + length]
+            waiting.append((doc, piece))
+            held += len(piece)
+            if held >= BATCH_TOKENS:
+                for rows in placed():
+                    yield rows
+                    number += rows.num_rows
+                waiting, held = [], 0
+    if waiting:
+        yield from placed()
+
+
 def pack(tokens: DataFrame, length: int = 2048, padding: int = 50256) -> DataFrame:
     """Rows ``(pack, doc_ids, input_ids, ends, positions)`` that hold every token of ``tokens`` once.
 
@@ -58,34 +111,27 @@ def pack(tokens: DataFrame, length: int = 2048, padding: int = 50256) -> DataFra
     ``ends`` has 0 and the end of each piece; ``positions`` start again at 0 with each piece and in the padding.
     Documents without ids, null included, take no room. Rows are packed where they are read; nothing is shuffled.
     """
-    def place(pieces: list[tuple[int | None, np.ndarray]], number: int) -> pa.RecordBatch:
-        out = []
-        for k, row in enumerate(best_fit([len(ids) for _, ids in pieces], length)):
-            ends = np.cumsum([0, *(len(pieces[i][1]) for i in row)])
-            rest = length - ends[-1]
-            ids = np.concatenate([*(pieces[i][1] for i in row), np.full(rest, padding, np.int32)])
-            starts = np.repeat(np.append(ends[:-1], ends[-1]), np.append(np.diff(ends), rest))
-            out.append((number + k, [pieces[i][0] for i in row], ids, ends, np.arange(length) - starts))
-        return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), schema)], schema=schema)
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, waiting, held = TaskContext.get().partitionId() << 32, [], 0
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         for batch in batches:
             ids = batch.column(1)
             for i, doc in enumerate(batch.column(0).to_pylist()):
-                own = ids[i].values.to_numpy(zero_copy_only=False).astype(np.int32) if ids[i].is_valid else ()
-                for at in range(0, len(own), length):
-                    waiting.append((doc, own[at:at + length]))
-                held += len(own)
-                if held >= BATCH_TOKENS:
-                    found = place(waiting, number)
-                    number, waiting, held = number + found.num_rows, [], 0
-                    for at in range(0, found.num_rows, 256):
-                        yield found.slice(at, 256)
-        if waiting:
-            yield place(waiting, number)
-
-    whole, many = pa.int64(), pa.list_(pa.int32())
-    schema = pa.schema([("pack", whole), ("doc_ids", pa.list_(whole)), ("input_ids", many), ("ends", many), ("positions", many)])
-    result = "pack long, doc_ids array<long>, input_ids array<int>, ends array<int>, positions array<int>"
-    return tokens.select(tokens["doc_id"].cast(T.LongType()), "token_ids").mapInArrow(packed, result)
+                if ids[i].is_valid:
+                    yield doc, ids[i].values.to_numpy(zero_copy_only=False).astype(np.int32)
+
+    return tokens.select(tokens["doc_id"].cast(T.LongType()), "token_ids").mapInArrow(
+        lambda batches: _packed(documents(batches), length, padding), RESULT)
+
+
+def pack_texts(docs: DataFrame, rank_file: str, length: int = 2048, padding: int = 50256) -> DataFrame:
+    """As :func:`pack`, from ``doc_id`` and ``text``: encoded and packed in one pass, so ids never travel between tasks.
+
+    ``rank_file`` is the tokenizer's, found at the same path on every machine. Null and empty texts take no room.
+    """
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+        encode = bpe.fast_encoder(rank_file)
+        for batch in batches:
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                yield doc, np.array(encode(text.as_py() or ""), np.int32)
+
+    return docs.select(docs["doc_id"].cast(T.LongType()), "text").mapInArrow(
+        lambda batches: _packed(documents(batches), length, padding), RESULT)

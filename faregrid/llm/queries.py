@@ -84,4 +84,4 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of all documents in rows of 2048."""
-    return packing.pack(bpe.tokenize(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS)))
+    return packing.pack_texts(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS))

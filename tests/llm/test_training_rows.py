@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
 
-from faregrid.llm import packing, preferences
+from faregrid.llm import bpe, packing, preferences
 
 
 def test_best_fit_equals_a_plain_search():
@@ -39,6 +40,23 @@ def test_packs_hold_every_token_once(spark):
     assert packing.pack(rows.limit(0)).count() == 0
 
 
+def test_texts_pack_like_their_tokens(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    # The last text has more white space than the compiled encoder takes.
+    texts = [None, "", "One two three", "née 東京 🎉" * 40, "x" * 5000, "a" + " " * 2_000_000 + "b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    packed = packing.pack_texts(docs, path, length=64).collect()
+    found = {i: [] for i in range(len(texts))}
+    for r in packed:
+        for doc, a, b in zip(r.doc_ids, r.ends, r.ends[1:]):
+            found[doc].append(r.input_ids[a:b])
+    own = bpe.codec(path)
+    for i, text in enumerate(texts):
+        ids = own.encode(text or "")
+        assert sorted(found[i]) == sorted(ids[a:a + 64] for a in range(0, len(ids), 64))
+    assert len({r.pack for r in packed}) == len(packed)
+
+
 def test_prompt_is_the_common_start(spark):
     # Chat turns made up for this test.
     a, b, c = ("user", "Hi"), ("assistant", "Hello"), ("assistant", None)
