@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faregrid.functions import utc_month, utc_year
 from faregrid.operators import summaries as A
 from faregrid.operators.window import trips_in_window
-from faregrid.schemas import PICKUP, RAW_TRIPS, conform
+from faregrid.schemas import PICKUP, RAW_TRIPS, SummarySpec, conform
 
 
 def misfiled_trips(trips: DataFrame) -> DataFrame:
@@ -76,3 +76,29 @@ def window_count_reconciliation(trips: DataFrame, start: dt.date, end: dt.date)
         F.coalesce(F.sum(F.when(F.col("tag") == tag, F.col("n"))), F.lit(0)).cast("bigint").alias(tag)
         for tag, _ in totals
     ])
+
+
+def outdated_rows(stored: DataFrame, fresh: DataFrame, spec: SummarySpec, tolerance: float = 0.005) -> DataFrame:
+    """Keys at which a stored summary disagrees with freshly computed rows, as ``(*keys, problem, stored_rows)``.
+
+    ``missing``: fresh but not stored; ``repeated``: stored more than once; ``outdated``: a stored measure differs from
+    the fresh one by more than ``tolerance``, or one of them is NULL. A key can have two problems. Stored keys without a
+    fresh row are history and never outdated. NULL keys are equal. Both sides meet in one grouping, which combines
+    repeated stored rows before the shuffle.
+    """
+    sides = [df.select(*spec.keys, *[F.col(m).cast("double").alias(m) for m in spec.measures], F.lit(is_fresh).alias("is_fresh"))
+             for df, is_fresh in ((stored, False), (fresh, True))]
+    old, new = ~F.col("is_fresh"), F.col("is_fresh")
+    found = [F.count_if(old).alias("stored_rows"), F.count_if(new).alias("fresh_rows")]
+    differs = F.lit(False)
+    for m in spec.measures:
+        found += [F.max(F.when(new, F.col(m))).alias(f"{m}_fresh"), F.min(F.when(old, F.col(m))).alias(f"{m}_low"),
+                  F.max(F.when(old, F.col(m))).alias(f"{m}_high"), F.count_if(old & F.col(m).isNotNull()).alias(f"{m}_known")]
+        value, known = F.col(f"{m}_fresh"), F.col(f"{m}_known")
+        far = (known < F.col("stored_rows")) | (value - F.col(f"{m}_low") > tolerance) | (F.col(f"{m}_high") - value > tolerance)
+        differs = differs | F.when(value.isNull(), known > 0).otherwise(far)
+    fresh_only, both = F.col("stored_rows") == 0, (F.col("fresh_rows") > 0) & (F.col("stored_rows") > 0)
+    problems = F.array_compact(F.array(F.when(fresh_only, "missing"), F.when(F.col("stored_rows") > 1, "repeated"),
+                                       F.when(both & differs, "outdated")))
+    return (sides[0].unionByName(sides[1]).groupBy(*spec.keys).agg(*found)
+            .select(*spec.keys, F.explode(problems).alias("problem"), "stored_rows"))

@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.operators import quality
+from faregrid.operators.summaries import summarize
 from faregrid.operators.usage import run_costs
 from faregrid.operators.usage import usage_by_profile as _usage_by_profile
 from faregrid.operators.usage import usage_report as _usage_report
 from faregrid.operators.window import trips_in_window as _trips_in_window
 from faregrid.operators.window import with_duration
 from faregrid.plans.pipeline import refresh, refresh_summary, summary_source
-from faregrid.schemas import RAW_TRIPS, SPECS_BY_NAME, SUMMARY_SPECS
+from faregrid.schemas import PICKUP, RAW_TRIPS, SPECS_BY_NAME, SUMMARY_SPECS
 from faregrid.session import fresh_path
 from faregrid.sources import tables
 
@@ -211,6 +212,19 @@ def window_count_reconciliation(spark: SparkSession, data_dir: str, start: dt.da
 
 # ---------------------------------------------------------------- usage report
 
+def outdated_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the four stored summaries that are missing, repeated or no longer agree with the trips of all dates."""
+    trips = read_trips(spark, data_dir).where(F.col(PICKUP).isNotNull())
+    parts = []
+    for name, table in STORED_TABLES.items():
+        spec = SPECS_BY_NAME[name]
+        found = quality.outdated_rows(read_table(spark, data_dir, table), summarize(name, trips), spec)
+        parts.append(found.withColumn("stored_table", F.lit(table)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(
+        "stored_table", "vendorID", "trip_date", "puYear", "puMonth", "puLocationId", "doLocationId", "trip_hour", "problem",
+        "stored_rows")
+
+
 def usage_report(spark: SparkSession, data_dir: str, profiles: tuple[str, ...] = ("batch_aggr",),
                  label_key: str = "PROFILE") -> DataFrame:
     """Compute units of runs labelled ``batch_aggr``, once per run period."""
@@ -318,6 +332,12 @@ def refresh_fare_per_mile_minute_null_safe(spark: SparkSession, data_dir: str) -
     return _refresh_stored("fare_per_mile_minute", spark, data_dir, [(START, END)], null_safe=True)
 
 
+def stored_summaries(spark: SparkSession, db: str) -> DataFrame:
+    """Every row of the nine summary tables of ``db``: the table's name as ``summary``, and the columns of all nine."""
+    stored = [tables.read_summary(spark, db, spec.name, spec).withColumn("summary", F.lit(spec.name)) for spec in SUMMARY_SPECS]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stored).select(*REFRESHED_COLUMNS)
+
+
 def refresh_all_null_safe(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """Refresh all nine summaries twice for one window, a NULL key matching a NULL key.
 
@@ -330,9 +350,7 @@ def refresh_all_null_safe(spark: SparkSession, data_dir: str, start: dt.date = S
         tables.create_summary(spark, db, spec, initial=stored)
     for number in (1, 2):
         refresh(spark, db, start, end, trips=trips, null_safe=True)
-        stored = [tables.read_summary(spark, db, spec.name, spec).withColumn("summary", F.lit(spec.name)) for spec in SUMMARY_SPECS]
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stored)
-        rows.select(F.lit(number).alias("refresh"), *REFRESHED_COLUMNS).write.parquet(path, mode="append")
+        stored_summaries(spark, db).select(F.lit(number).alias("refresh"), "*").write.parquet(path, mode="append")
     return spark.read.parquet(path)
 
 

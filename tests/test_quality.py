@@ -7,7 +7,7 @@ import datetime as dt
 
 from faregrid.operators import quality
 from faregrid.operators.window import with_duration
-from faregrid.schemas import RAW_TRIPS
+from faregrid.schemas import FARE_RATES, RAW_TRIPS
 from tests.compare import assert_same_rows
 from tests.fixtures import raw_trips
 
@@ -69,3 +69,15 @@ def test_folder_lag_matches_a_brute_force_count(spark):
     got = quality.folder_lag(trips)
     assert got.columns == ["puYear", "puMonth", "lag_months", "trip_count"]
     assert_same_rows(got.collect(), [k + (n,) for k, n in expected.items()])
+
+
+def test_outdated_rows_name_each_problem(spark):
+    hour = dt.datetime(2014, 1, 1, 5)
+    stored = [("1", None, hour, 2.0, 3.0), ("1", None, hour, 2.5, 3.0), ("2", "3", hour, None, 1.0), ("4", "4", hour, 1.0, None),
+              ("5", "5", hour, 1.004, None), ("9", "9", hour, 1.0, 1.0), ("9", "8", hour, 1.0, 1.0), ("9", "8", hour, 1.0, 1.0)]
+    fresh = [("1", None, hour, 2.0, 3.0), ("2", "3", hour, 1.0, 1.0), ("4", "4", hour, 1.0, 1.0), ("5", "5", hour, 1.0, None),
+             ("6", None, hour, None, None)]
+    found = quality.outdated_rows(*[spark.createDataFrame(r, FARE_RATES.schema) for r in (stored, fresh)], FARE_RATES)
+    assert sorted(((r.puLocationId, r.doLocationId, r.problem, r.stored_rows) for r in found.collect()), key=str) == sorted([
+        ("1", None, "repeated", 2), ("1", None, "outdated", 2), ("2", "3", "outdated", 1), ("4", "4", "outdated", 1),
+        ("6", None, "missing", 0), ("9", "8", "repeated", 2)], key=str)
