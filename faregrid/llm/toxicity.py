@@ -1,13 +1,15 @@
 """Toxicity by compression distance: which of two dictionaries shortens a passage more.
 
 Two zstandard dictionaries are built from labelled text. Both hold the words that ordinary text uses most; the toxic one
-also holds the words that toxic text uses far more often than ordinary text does. A document is cut into short windows at
+also holds words that toxic text uses far more often than ordinary text does, so many that they reach the toxic texts of
+rare languages too. A document is cut into short windows at
 white space, each window is compressed with either dictionary, and the bytes that the toxic dictionary saves beyond a
 calibrated threshold add up to the document's statistic.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -24,8 +26,10 @@ from faregrid.llm.calibration import DECISION, Calibration, calibrate
 #: A window takes this many bytes and runs on to the end of its last word.
 WINDOW = re.compile(rb"\S[\s\S]{0,48}[^\s]{0,200}")
 WORD = re.compile(rb"\S+")
-#: Words that each dictionary takes from its class.
-ORDINARY_WORDS, TOXIC_WORDS = 2500, 60
+#: Words that both dictionaries take from ordinary text.
+ORDINARY_WORDS = 2500
+#: Toxic words that each toxic text should have in the dictionary, and texts short of them that a further word must be in.
+COVER, SUPPORT = 2, 2
 #: Labelled documents of each class that the model is fitted on, at most.
 SAMPLE = 3000
 #: Thresholds tried for the bytes that a window must save before it counts.
@@ -75,15 +79,36 @@ def _contexts(texts: Iterable[str]) -> dict[bytes, int]:
     return {word: len(before) for word, before in seen.items() if word}
 
 
+def _covering(words: set[bytes], texts: Iterable[str]) -> list[bytes]:
+    """Those of ``words`` that give each text ``COVER`` of them, the most needed last; copies of a text add nothing."""
+    texts, holders = list(dict.fromkeys(texts)), defaultdict(list)
+    for i, text in enumerate(texts):
+        for word in words & {w.strip(b".,;:!?") for w in WORD.findall(text.lower().encode())}:
+            holders[word].append(i)
+    missing, chosen = np.full(len(texts), COVER), []
+    needed = lambda word: int((missing[holders[word]] > 0).sum())
+    queue = [(-needed(word), word) for word in holders]
+    heapq.heapify(queue)
+    while queue:
+        before, word = heapq.heappop(queue)
+        now = needed(word)
+        if now < SUPPORT:
+            continue
+        if now < -before:  # others have met part of the need since
+            heapq.heappush(queue, (-now, word))
+            continue
+        chosen.append(word)
+        missing[holders[word]] -= 1
+    return chosen[::-1]
+
+
 def fit_texts(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     """Fit on texts of both classes: two thirds build the dictionaries, the rest sets threshold and curve."""
     cut = lambda texts: (texts[:-(len(texts) // 3) or None], texts[-(len(texts) // 3) or len(texts):])
     (toxic, toxic_held), (ordinary, ordinary_held) = cut(toxic), cut(ordinary)
     bad, good = _contexts(toxic), _contexts(ordinary)
     n_bad, n_good = sum(bad.values()) or 1, sum(good.values()) or 1
-    least = max(2, len(toxic) // 100)
-    typical = [w for w, n in bad.items() if n >= least and n / n_bad > 8 * (good.get(w, 0) + 1) / n_good]
-    typical = sorted(typical, key=lambda w: (bad[w], w))[-TOXIC_WORDS:]
+    typical = _covering({w for w, n in bad.items() if n >= SUPPORT and n / n_bad > 8 * (good.get(w, 0) + 1) / n_good}, toxic)
     common = sorted(good, key=lambda w: (good[w], w))[-ORDINARY_WORDS:]
     shared, own = b" " + b" ".join(common) + b" ", b" " + b" ".join(typical) + b" "
     # The ordinary dictionary is padded to equal length, so that matches lie equally far back in both.

@@ -36,6 +36,29 @@ def test_held_out_documents_are_told_apart(spark):
     assert sum((bad[i] >= 0.7) == t for i, _, _, t in held) >= 0.9 * len(held)
 
 
+def made_up_words(letters: str, count: int) -> list[str]:
+    """Invented words of one made-up language."""
+    rng = random.Random(letters)
+    return ["".join(rng.choice(letters) for _ in range(9)) for _ in range(count)]
+
+
+def made_up_texts(n: int, n_words: int, insults: list[str], seed: int) -> list[str]:
+    """Invented prose, with four of ``insults`` in each text."""
+    rng, words = random.Random(seed), made_up_words("aeiounstrl", 300)
+    return [" ".join(rng.sample([rng.choice(words) for _ in range(n_words)] + [rng.choice(insults) for _ in range(4 * bool(insults))],
+                                n_words + 4 * bool(insults))) for _ in range(n)]
+
+
+def test_toxic_texts_of_a_rare_language_are_found(spark):
+    common, rare = made_up_words("bdgkmz", 90), made_up_words("fhjpqvwxy", 6)
+    toxic = made_up_texts(600, 60, common, 1) + made_up_texts(24, 60, rare, 2)
+    random.Random(3).shuffle(toxic)
+    model = toxicity.fit_texts(toxic, made_up_texts(600, 60, [], 4))
+    assert any(word.encode() in model.toxic for word in rare)
+    scores = toxicity.with_toxicity(spark.createDataFrame([(t,) for t in made_up_texts(50, 60, rare, 5)], "text string"), model)
+    assert scores.where(toxicity.is_toxic(F.col("toxicity"))).count() >= 45
+
+
 def test_models_without_labels_give_one_score(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
