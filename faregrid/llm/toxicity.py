@@ -3,8 +3,8 @@
 Two zstandard dictionaries are built from labelled text. Both hold the words that ordinary text uses most; the toxic one
 also holds words that toxic text uses far more often than ordinary text does, so many that they reach the toxic texts of
 rare languages too. A document is cut into short windows at
-white space, each window is compressed with either dictionary, and the bytes that the toxic dictionary saves beyond a
-calibrated threshold add up to the document's statistic.
+white space and each window is compressed with either dictionary. The document's statistic is how many bytes a window the
+toxic dictionary saves beyond a calibrated threshold, in the stretch where it saves most.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ WORD = re.compile(rb"\S+")
 ORDINARY_WORDS = 2500
 #: Toxic words that each toxic text should have in the dictionary, and texts short of them that a further word must be in.
 COVER, SUPPORT = 2, 2
+#: Windows of the stretch that a document is judged by, and windows added to its length, so that one match in a line of text isn't all.
+STRETCH, SHORT = 256, 5
 #: Labelled documents of each class that the model is fitted on, at most.
 SAMPLE = 3000
 #: Thresholds tried for the bytes that a window must save before it counts.
@@ -64,9 +66,17 @@ def saved_bytes(model: ToxicityModel, texts: Iterable[str | None]) -> Iterator[l
         yield [len(ordinary(w)) - len(toxic(w)) for w in windows]
 
 
-def _excess(saved: list[int], threshold: int) -> float:
-    """Bytes saved beyond the threshold, damped; windows below it only order documents without any."""
-    return float(np.log1p(sum(s - threshold for s in saved if s > threshold)) + 0.01 * max(saved, default=0))
+def _density(saved: list[int], threshold: int) -> float:
+    """Bytes saved beyond the threshold per window, in the stretch of at most ``STRETCH`` windows that has most.
+
+    Chance matches thus don't add up in long texts, and a toxic passage isn't diluted by what surrounds it. Windows below the
+    threshold only order documents without any above it.
+    """
+    if not saved:
+        return 0.0
+    total = np.cumsum([0, *(max(0, s - threshold) for s in saved)])
+    width = min(len(saved), STRETCH)
+    return float((total[width:] - total[:-width]).max() / (width + SHORT) + 0.001 * max(saved))
 
 
 def _contexts(texts: Iterable[str]) -> dict[bytes, int]:
@@ -116,7 +126,7 @@ def fit_texts(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     saved, labels = list(saved_bytes(model, toxic_held + ordinary_held)), np.arange(len(toxic_held + ordinary_held)) < len(toxic_held)
     best = (-np.inf, model.threshold, model.curve)
     for threshold in THRESHOLDS:
-        values = np.array([_excess(s, threshold) for s in saved])
+        values = np.array([_density(s, threshold) for s in saved])
         curve = calibrate(values, labels, false_cost=FALSE_COST)
         hits = values >= curve.cutoff
         gain = hits[labels].mean() - FALSE_COST * hits[~labels].mean() if labels.any() and not labels.all() else 0.0
@@ -146,7 +156,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity
     @F.pandas_udf("double")
     def score(texts):
         import pandas as pd
-        return pd.Series(model.curve.score([_excess(s, model.threshold) for s in saved_bytes(model, texts)]), dtype=float)
+        return pd.Series(model.curve.score([_density(s, model.threshold) for s in saved_bytes(model, texts)]), dtype=float)
 
     return docs.withColumn(column, score(F.col("text")))
 

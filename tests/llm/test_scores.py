@@ -59,6 +59,18 @@ def test_toxic_texts_of_a_rare_language_are_found(spark):
     assert scores.where(toxicity.is_toxic(F.col("toxicity"))).count() >= 45
 
 
+def test_length_alone_makes_no_text_toxic(spark):
+    insults = made_up_words("bdgkmz", 10)
+    model = toxicity.fit_texts(made_up_texts(300, 60, insults, 1), made_up_texts(300, 60, [], 2))
+    # Made-up long texts: one with an insult every 1000 words, and one with a passage full of them.
+    clean = made_up_texts(30, 1000, [], 3)
+    sparse = " ".join(f"{text} {insults[0]}" for text in clean)
+    passage = " ".join([*clean, *made_up_texts(30, 60, insults, 4), *clean])
+    docs = spark.createDataFrame([("sparse", sparse), ("passage", passage)], "name string, text string")
+    found = toxicity.with_toxicity(docs, model).where(toxicity.is_toxic(F.col("toxicity")))
+    assert [r.name for r in found.collect()] == ["passage"]
+
+
 def test_models_without_labels_give_one_score(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
