@@ -7,7 +7,8 @@ The windows of the others meet in Spark groups and are refined by the buckets of
 and leads to equal buckets d bytes on is equal over 2 d bytes. Each pass reuses the buckets that the last one updated.
 
 Documents travel in compressed blocks. A block asks about each bucket and each stretch of text once, however often it has
-it, so text that is common everywhere makes one request a block.
+it, so text that is common everywhere makes one request a block. A bucket with much different text, such as that around
+the edges of a passage that many documents have, is split: its windows meet one by one, each in the bucket of all its bytes.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ GRAM = 16
 STRIDE = 1 << 16
 #: Text whose positions are sorted together, unless one bucket has more.
 SORTED_BYTES = 1 << 20
+#: Windows of different texts that a bucket may have before it is split.
+CROWDED = 4 << 20
 #: Texts are settled in finer groups than buckets, by this many bits.
 TEXT_BITS = 3
 LAST_ID = np.iinfo(np.int64).max
@@ -50,6 +53,16 @@ def _window_minima(data: np.ndarray, width: int) -> np.ndarray:
     return hashed
 
 
+def _window_hashes(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Hash of all bytes of the windows of ``width`` bytes at ``starts``."""
+    words = np.ndarray((max(0, len(data) - 7),), "<u8", np.ascontiguousarray(data), strides=(1,))
+    hashed = np.zeros(len(starts), np.uint64)
+    for at in [*range(0, width - 8, 8), width - 8]:
+        hashed = (hashed ^ words[starts + at]) * np.uint64(0x9E3779B97F4A7C15)
+        hashed ^= hashed >> np.uint64(32)
+    return hashed * np.uint64(0xD6E8FEB86659FD93)
+
+
 class Stretches:
     """The windows of a block's documents, as stretches that fall into the same first bucket."""
 
@@ -93,21 +106,40 @@ class Stretches:
         self.several = self.doc[order][at] != self.doc[order][last] if len(order) else np.zeros(0, bool)
         self.group = group_of(self.buckets, bits)
 
-    def keep(self, shared: np.ndarray) -> None:
-        """Keep stretches of shared buckets, and find the different texts among them, in the order of their groups."""
+    def sizes(self) -> np.ndarray:
+        """Of each bucket, the windows of its different texts."""
+        often = np.flatnonzero(np.bincount(self.bucket, minlength=len(self.buckets))[self.bucket] > 1)
+        first, last = (_window_hashes(self.data, at[often], self.length) for at in (self.start, self.start + self.count - 1))
+        texts = first * np.uint64(3) + last + self.count[often].astype(np.uint64)
+        counted = np.ones(len(self.bucket), bool)
+        counted[often] = False
+        counted[often[np.unique(texts, return_index=True)[1]]] = True
+        return np.bincount(self.bucket[counted], self.count[counted], len(self.buckets)).astype(np.int64)
+
+    def keep(self, shared: np.ndarray, crowded: np.ndarray) -> None:
+        """Keep stretches of shared buckets, those of crowded ones as single windows, and find the different texts among them.
+
+        Texts are in the order of their groups.
+        """
         kept = shared[self.bucket]
-        self.start, self.count, self.ids, self.bucket = (x[kept] for x in (self.start, self.count, self.ids, self.bucket))
-        body, seen, more = self.data.tobytes(), {}, self.length - 1
-        order = np.argsort(self.bucket, kind="stable")
-        self.start, self.count, self.ids, self.bucket = (x[order] for x in (self.start, self.count, self.ids, self.bucket))
-        stops = (self.start + self.count + more).tolist()
+        start, count, ids, bucket = (x[kept] for x in (self.start, self.count, self.ids, self.bucket))
+        key, split = self.buckets[bucket], crowded[bucket]
+        if split.any():
+            windows = _spread(np.arange(len(self.data)), start[split], count[split])
+            key = np.concatenate([key[~split], _window_hashes(self.data, windows, self.length)])
+            ids = np.concatenate([ids[~split], np.repeat(ids[split], count[split])])
+            start, count = np.concatenate([start[~split], windows]), np.concatenate([count[~split], np.ones(len(windows), np.int64)])
+        order = np.argsort(key, kind="stable")
+        self.start, self.count, self.ids, key = (x[order] for x in (start, count, ids, key))
+        body, seen = self.data.tobytes(), {}
+        stops = (self.start + self.count + self.length - 1).tolist()
         self.text = np.fromiter((seen.setdefault(body[a:b], len(seen)) for a, b in zip(self.start.tolist(), stops)), np.int64, len(stops))
         self.texts = list(seen)
         self.least = np.full(len(seen), LAST_ID)
         np.minimum.at(self.least, self.text, self.ids)
-        self.text_bucket = np.zeros(len(seen), np.int64)
-        self.text_bucket[self.text] = self.bucket
-        self.text_group = group_of(self.buckets[self.text_bucket], self.bits + TEXT_BITS)
+        self.text_bucket = np.zeros(len(seen), np.uint64)
+        self.text_bucket[self.text] = key
+        self.text_group = group_of(self.text_bucket, self.bits + TEXT_BITS)
 
 
 def refine(data: bytes, length: int) -> np.ndarray:
@@ -183,34 +215,49 @@ def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False) ->
     docs = docs.drop(*new)
 
     blocks, bits = in_blocks(docs)
+    # Windows that can share a q-gram: what a block's text in a bucket has at most, unless there are several or it repeats itself.
+    most, usual = CROWDED, length - GRAM + 1
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch, Stretches]]:
         for row, own in unpacked(batches):
             stretches = Stretches(own, length, bits)
             if "shared" in row:
-                stretches.keep(np.concatenate([np.zeros(0, bool)] + [
-                    _bits(packed, part.stop - part.start)
-                    for packed, (_, part) in zip(in_order(row["shared"]), by_group(stretches.group))]))
+                stretches.keep(*np.concatenate([np.zeros((2, 0), bool)] + [
+                    _bits(packed, 2 * (part.stop - part.start)).reshape(2, -1)
+                    for packed, (_, part) in zip(in_order(row["shared"]), by_group(stretches.group))], axis=1))
             yield row, own, stretches
 
     def ask_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, _, own in opened(batches):
+            sizes = own.sizes()
             for group, part in by_group(own.group):
                 yield pa.RecordBatch.from_pydict({"group": [group], "block": [row["block"]], "buckets": [pack_hashes(own.buckets[part], bits)],
-                                                  "several": [np.packbits(own.several[part]).tobytes()]})
+                                                  "several": [np.packbits(own.several[part]).tobytes()],
+                                                  "large": [np.stack([large := np.flatnonzero(sizes[part] > usual), sizes[part][large]]).tobytes()]})
 
     def answer_buckets(table: pa.Table) -> pa.Table:
         asked = [unpack_hashes(b) for b in table["buckets"].to_pylist()]
         several = np.concatenate([_bits(s, len(a)) for s, a in zip(table["several"].to_pylist(), asked)])
-        _, inverse, count = np.unique(np.concatenate(asked), return_inverse=True, return_counts=True)
-        shared = (count + np.bincount(inverse, several) > 1)[inverse]
+        sizes = np.full(len(several), usual, np.int32)
+        before = 0
+        for own, large in zip(asked, table["large"].to_pylist()):
+            where, size = np.frombuffer(large, np.int64).reshape(2, -1)
+            sizes[before + where] = size
+            before += len(own)
+        hashes, shared, crowded = np.concatenate(asked), np.zeros(len(several), bool), np.zeros(len(several), bool)
+        # An eighth of the buckets at a time, so that counting takes little memory.
+        for eighth in range(8):
+            part = np.flatnonzero(hashes >> np.uint32(29) == eighth)
+            _, inverse, count = np.unique(hashes[part], return_inverse=True, return_counts=True)
+            shared[part] = (count + np.bincount(inverse, several[part], len(count)) > 1)[inverse]
+            crowded[part] = (np.bincount(inverse, sizes[part], len(count)) > most)[inverse]
         at = np.cumsum([len(a) for a in asked])[:-1]
         return pa.table({"block": table["block"], "group": table["group"],
-                         "bits": [np.packbits(s).tobytes() for s in np.split(shared, at)]})
+                         "bits": [np.packbits(s).tobytes() for s in np.split(np.stack([shared, crowded]), at, axis=1)]})
 
     def ask_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, _, own in opened(batches):
-            low = (own.buckets >> np.uint64(16)).astype(np.uint32)[own.text_bucket]
+            low = (own.text_bucket >> np.uint64(16)).astype(np.uint32)
             for group, part in by_group(own.text_group):
                 texts = own.texts[part]
                 yield pa.RecordBatch.from_pydict({
@@ -258,7 +305,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False) ->
                                              names=[*others, *new])
 
     reply = "block long, group long, bits binary"
-    shared = blocks.mapInArrow(ask_buckets, "group long, block long, buckets binary, several binary")
+    shared = blocks.mapInArrow(ask_buckets, "group long, block long, buckets binary, several binary, large binary")
     shared = replies(shared.groupBy("group").applyInArrow(answer_buckets, reply), "shared")
     later = (blocks.join(shared, "block", "left").select("block", "rows", "shared")
              .mapInArrow(ask_texts, "group long, block long, texts binary, sizes binary, ids binary, buckets binary"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from faregrid.llm import repeats
@@ -49,6 +50,27 @@ def test_removed_bytes_equal_brute_force(spark, seed, parts, monkeypatch):
     assert [found[n] for n in range(len(rows))] == brute(rows)
 
 
+def test_split_buckets_remove_the_same_bytes(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", 20)
+    rows = made_up_rows(3)
+    docs = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, row int")
+    found = {r.row: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs.repartition(7)).collect()}
+    assert [found[n] for n in range(len(rows))] == brute(rows)
+
+
+def test_text_around_a_common_passage_is_dealt_out():
+    rng = random.Random(5)
+    other = lambda: "".join(rng.choice("abcdefgh") for _ in range(60))
+    # Made-up documents with one passage in common and different text around it.
+    texts = [other() + "a passage that every document has in its midst" + other() for _ in range(500)]
+    own = repeats.Stretches(pa.RecordBatch.from_pydict({"doc_id": list(range(500)), "text": texts}), 50, 5)
+    sizes = own.sizes()
+    assert sizes.max() > 2000
+    own.keep(np.ones(len(sizes), bool), sizes > 2000)
+    _, bucket = np.unique(own.text_bucket, return_inverse=True)
+    assert np.bincount(bucket, [len(t) - 49 for t in own.texts]).max() <= 2000 and np.all(np.diff(own.text_group) >= 0)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, n_bytes int")
     result = repeats.remove_repeats(docs)
