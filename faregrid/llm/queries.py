@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm import bpe, jaccard_join, mixing, packing, quality, repeats, toxicity, vector_dedup, vector_search
+from faregrid.llm import (bpe, jaccard_join, mixing, packing, pieces, quality, repeats, toxicity, vector_dedup, vector_search,
+                          whitening)
 from faregrid.llm.calibration import DECISION
 from faregrid.session import materialize
 
 #: Rank file in the tokenizer folder that TOKENIZER_DIR names.
 RANKS = "byte_bpe_50k.tiktoken"
+#: Piece model in the same folder.
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +88,32 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of all documents in rows of 2048."""
     return packing.pack_texts(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's ids by the piece model, begin and end included, and of the text they decode to."""
+    return pieces.piece_digests(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """The whitened components of all embeddings, which are first put on a grid of whole numbers, 64 to the unit.
+
+    The fit counts equal vectors once. One row for each complete vector and component, with the number of vectors fitted on
+    (``n``), the squared distance from their mean in units of 1/n (``deviation``; null beyond the range of a long), the
+    component's share of the variance, and how far the whitened covariance is from the identity.
+    """
+    grid = F.transform("embedding", lambda c: F.try_add(F.floor(c.cast("double") * 64), F.lit(1_000_000)))
+    rows = whitening.complete(_table(spark, data_dir, "embeddings"), "embedding").select("vec_id", grid.alias("x"))
+    rows = rows.where(F.forall("x", lambda x: x.isNotNull()))  # numbers too large for the grid are null
+    model = whitening.fit(rows.select("x").distinct(), components)
+    if model is None:
+        return rows.select("vec_id", *[F.lit(0).cast(kind).alias(name) for name, kind in [
+            ("component", "int"), ("n", "long"), ("deviation", "long"), *[(c, "double") for c in ("whitened", "explained", "identity_error")]]])
+    whole = lambda number: number.cast("decimal(38,0)")
+    offsets = F.zip_with("x", F.array(*[F.lit(s).cast("long") for s in model.sums]), lambda x, total: x * model.n - total)
+    deviation = F.aggregate(offsets, whole(F.lit(0)), lambda total, d: whole(total + d.cast("decimal(19,0)") * d.cast("decimal(19,0)")))
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    white = whitening.whiten(rows.withColumn("deviation", deviation.try_cast("long")), model, "x")
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
