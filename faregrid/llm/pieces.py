@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame
 #: The character that stands for a space in pieces.
 SPACE = "▁"
 #: Encoded words, and pairs of pieces, that a worker remembers. The memory this takes does not depend on the input.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+#: Score of what is no piece.
+NONE = float("-inf")
 #: Words up to this many characters are remembered.
 SHORT = 32
 #: Characters searched for pieces at a time, so that a very long word needs no list for all of its places.
@@ -44,24 +46,29 @@ class PieceCodec:
         self.longest = max(map(len, self.ids))
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece, len(piece))
+            if len(piece) > 1:  # a single character is always a choice
+                self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
         # No piece reaches over the start of a word or over a line end, if the vocabulary has none that does.
         crossing = any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.ids)
         self.words = re.compile(r"(?s).+" if crossing else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
+        #: Neighbouring characters that some piece holds; between any others, no piece reaches across.
+        self.neighbours = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self._agree: dict[tuple[str, str], bool] = {}
         self._known: dict[str, bytes] = {}
 
     def merge(self, text: str) -> tuple[str, ...]:
         """Merge neighbours, best score first and leftmost among equals, until no two make a piece."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in pairwise(parts)]
-            best = max(scores)
-            if best == -np.inf:
-                break
+        parts, score = list(text), self.scores.get
+        scores = [score(a + b, NONE) for a, b in pairwise(text)]
+        while scores and (best := max(scores)) > NONE:
             at = scores.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            parts[at:at + 2] = [merged := parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + merged, NONE)
+            if at < len(scores):
+                scores[at] = score(merged + parts[at + 1], NONE)
         return tuple(parts)
 
     def agree(self, left: str, right: str) -> bool:
@@ -75,10 +82,11 @@ class PieceCodec:
 
     def _sizes(self, word: str, start: int) -> list[list[int]]:
         """For each place of a stretch of ``word``, the lengths of the pieces that begin there, ascending from 1."""
-        sizes = [[1] for _ in range(min(STRETCH, len(word) - start))]
+        count = min(STRETCH, len(word) - start)
+        sizes = [[1] for _ in range(count)]
         for end, size in self.automaton.iter(word[start:start + STRETCH + self.longest - 1]):
-            if size > 1 and end - size + 1 < len(sizes):
-                sizes[end - size + 1].append(size)
+            if (place := end - size + 1) < count:
+                sizes[place].append(size)
         return sizes
 
     def split(self, word: str) -> list[str]:
@@ -109,24 +117,29 @@ class PieceCodec:
         return pieces[1:]
 
     def _word_ids(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.split(word):
-            own = self.ids.get(piece)
-            ids.extend([own] if own is not None else [self.byte_ids[b] for b in piece.encode()])
-        return np.array(ids, "<u4").tobytes()
+        """Ids of ``word``, whose parts that no piece connects are encoded and remembered on their own."""
+        known, neighbours, found, start = self._known, self.neighbours, [], 0
+        for at in range(1, len(word) + 1):
+            if word[at - 1:at + 1] in neighbours:
+                continue
+            part, start = word[start:at], at
+            ids = known.get(part)
+            if ids is None:
+                ids = b"".join([self.ids[piece].to_bytes(4, "little") if piece in self.ids else
+                                b"".join([self.byte_ids[b].to_bytes(4, "little") for b in piece.encode()]) for piece in self.split(part)])
+                if len(part) <= SHORT:
+                    if len(known) >= REMEMBERED:
+                        known.clear()
+                    known[part] = ids
+            found.append(ids)
+        return b"".join(found)
 
     def encode(self, text: str, ends: bool = False) -> np.ndarray:
         """Ids of ``text``; ``ends`` adds the begin and end ids."""
         known, found = self._known, []
         for word in self.words.findall(self.model.normalize(text)):
             ids = known.get(word)
-            if ids is None:
-                ids = self._word_ids(word)
-                if len(word) <= SHORT:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[word] = ids
-            found.append(ids)
+            found.append(self._word_ids(word) if ids is None else ids)
         ids = np.frombuffer(b"".join(found), "<u4")
         return np.concatenate([[self.model.bos_id()], ids, [self.model.eos_id()]]).astype("<u4") if ends else ids
 
