@@ -1,8 +1,8 @@
 """Mixing document sources to target weights.
 
 Documents fall into hashed blocks, a fixed number for each source. A source's target says how many of its blocks the mix
-takes, some of them several times; the last block is cut to sub-blocks, so the words taken come within about a document of
-the target. These exact block quotas are then divided among output shards by a splitting tree: each node gives one half of
+takes, some of them several times. Blocks that no longer fit are passed over, and the smallest of them is cut to sub-blocks,
+so the words taken come within about a small document of the target. These exact block quotas are then divided among output shards by a splitting tree: each node gives one half of
 its shards a multivariate hypergeometric draw from its quotas. Every shard takes its quota from the source's permuted
 blocks, disjoint from the other shards, and orders its documents at random.
 
@@ -11,14 +11,14 @@ The driver only plans with counts: at most ``BLOCKS`` sizes a source. Documents
 
 from __future__ import annotations
 
-
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Blocks of each source, and sub-blocks of the block that is cut.
 BLOCKS = 1024
+#: Largest plan, in drawn blocks, that is sent to all executors; each takes some 50 bytes.
+BROADCAST_ROWS = 1_000_000
 #: Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -59,13 +59,14 @@ def _bucket(seed: int, column: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.col(column)), F.lit(BLOCKS)).cast("int")
 
 
-def _up_to(order: list[int], sizes: dict[int, int], words: float) -> tuple[list[int], int | None, float]:
-    """Blocks from the front of ``order`` that fit into ``words``, the first that doesn't, and what is left then."""
-    for i, block in enumerate(order):
-        if sizes[block] > words:
-            return order[:i], block, words
-        words -= sizes[block]
-    return order, None, words
+def _fill(order: list[int], sizes: dict[int, int], words: float) -> tuple[list[int], int | None, float]:
+    """Blocks in ``order`` that fit into ``words`` one after another, the smallest of the others, and what is left."""
+    taken, others = [], []
+    for block in order:
+        fits = sizes[block] <= words
+        (taken if fits else others).append(block)
+        words -= sizes[block] * fits
+    return taken, min(others, key=sizes.get, default=None), words
 
 
 def mix(docs: DataFrame, targets: dict, shards: int = 16, seed: int = 0, id_column: str = "doc_id",
@@ -90,7 +91,7 @@ def mix(docs: DataFrame, targets: dict, shards: int = 16, seed: int = 0, id_colu
         size = sum(blocks[s].values())
         order = [int(b) for b in rng.permutation(sorted(blocks[s]))]
         copies = int(targets[s] // size)
-        whole, cut[s], rest[s] = _up_to(order, blocks[s], targets[s] - copies * size)
+        whole, cut[s], rest[s] = _fill(order, blocks[s], targets[s] - copies * size)
         drawn[s] = [(b, None) for b in order * copies + whole]
     at_cut = [(s, b) for s, b in cut.items() if b is not None and rest[s] > 0]
     if at_cut:
@@ -100,7 +101,7 @@ def mix(docs: DataFrame, targets: dict, shards: int = 16, seed: int = 0, id_colu
         for row in inside.groupBy("source", "part").agg(F.sum("size").alias("size")).collect():
             parts.setdefault(row.source, {})[row.part] = int(row["size"] or 0)
         for s, block in at_cut:
-            taken, over, left = _up_to([int(p) for p in rng.permutation(sorted(parts[s]))], parts[s], rest[s])
+            taken, over, left = _fill([int(p) for p in rng.permutation(sorted(parts[s]))], parts[s], rest[s])
             taken = taken + [over] if over is not None and parts[s][over] < 2 * left else taken
             drawn[s] += [(block, taken)] if taken else []
     quotas: dict[int, np.ndarray] = {}
@@ -113,14 +114,13 @@ def mix(docs: DataFrame, targets: dict, shards: int = 16, seed: int = 0, id_colu
             for draw in order[s][used[s]:used[s] + int(count)]:
                 plan.append((s, *drawn[s][draw], shard, int(draw)))
             used[s] += int(count)
-    drawn_blocks = F.broadcast(spark.createDataFrame(
-        plan, "mix_source string, mix_block int, mix_parts array<int>, mix_shard int, mix_draw int"))
-    hit = (F.col(source_column).eqNullSafe(F.col("mix_source")) & (_bucket(seed, id_column) == F.col("mix_block"))
-           & (F.col("mix_parts").isNull() | F.array_contains("mix_parts", _bucket(seed + 1, id_column))))
-    place = F.xxhash64(F.lit(seed), F.col(id_column), F.col("mix_draw"))
-    return (docs.drop("shard", "place").join(drawn_blocks, hit)
-            .withColumns({"shard": F.col("mix_shard"), "place": place})
-            .drop("mix_source", "mix_block", "mix_parts", "mix_shard", "mix_draw"))
+    drawn_blocks = spark.createDataFrame(plan, "of string, drawn int, parts array<int>, shard int, draw int")
+    drawn_blocks = F.broadcast(drawn_blocks) if len(plan) <= BROADCAST_ROWS else drawn_blocks
+    rows = docs.select(F.struct(*[c for c in docs.columns if c not in ("shard", "place")]).alias("row"), F.col(source_column).alias("source"),
+                       F.col(id_column).alias("id"), _bucket(seed, id_column).alias("block"), _bucket(seed + 1, id_column).alias("part"))
+    hit = (F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("drawn"))
+           & (F.col("parts").isNull() | F.array_contains("parts", F.col("part"))))
+    return rows.join(drawn_blocks, hit).select("row.*", "shard", F.xxhash64(F.lit(seed), F.col("id"), F.col("draw")).alias("place"))
 
 
 def in_shard_order(mixed: DataFrame, shards: int = 16) -> DataFrame:
