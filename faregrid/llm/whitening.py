@@ -21,6 +21,8 @@ from faregrid.session import materialize
 
 #: Deviations below this share of the largest count as none: rounding alone makes them.
 NOTHING = 1e-12
+#: Bytes of vectors that a task multiplies in each pass, about; smaller tasks would mostly wait to be started.
+TASK_BYTES = 16 << 20
 #: How vectors of each element type are held in blocks.
 DTYPES = {"long": np.int64, "double": np.float64}
 
@@ -45,7 +47,9 @@ def _packed(vectors: DataFrame, kind: str) -> DataFrame:
                 data = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(DTYPES[kind])
                 yield pa.RecordBatch.from_arrays([pa.array([data.tobytes()]), pa.array([len(data) // batch.num_rows])], names=["data", "dims"])
 
-    return materialize(vectors.mapInArrow(pack, "data binary, dims long"))
+    blocks = materialize(vectors.mapInArrow(pack, "data binary, dims long"))
+    size = blocks.agg(F.sum(F.length("data"))).first()[0] or 0
+    return blocks.coalesce(size // TASK_BYTES + 1)
 
 
 def _summed(blocks: DataFrame, kind: str, width: int, sums: Callable[[np.ndarray], np.ndarray], summed_kind: str = "double") -> np.ndarray:
