@@ -1,7 +1,7 @@
-"""Command line: ``python -m faregrid {setup,ingest,refresh,daily-load,usage-report} ...`` on the current Spark cluster.
+"""Command line: ``python -m faregrid {setup,ingest,refresh,daily-load,load-changes,usage-report} ...`` on the current cluster.
 
-Each command runs in a process of its own, so the tables must live in a persistent catalog: name its metastore with
-``--metastore``, or configure Spark with one.
+Each command runs in a process of its own and finds the tables again by the database's folder (``--location``), or in a
+persistent catalog: name its metastore with ``--metastore``, or configure Spark with one.
 """
 
 from __future__ import annotations
@@ -45,9 +45,12 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--in-memory-catalog", action="store_true",
                        help="run although the tables are forgotten when this process ends")
 
+    def database_args(p):
+        p.add_argument("--db", required=True, help="database holding the trip tables")
+        p.add_argument("--location", help="the database's folder, where its tables are found again without a catalog")
+
     p = sub.add_parser("setup", help="create the database with its fact and summary tables, where absent")
-    p.add_argument("--db", required=True, help="database to hold the trip tables")
-    p.add_argument("--location", help="folder of a new database")
+    database_args(p)
     session_args(p)
     p = sub.add_parser("usage-report", help="compute units of the job runs with given profile labels")
     p.add_argument("--usage", required=True, help="table of metered usage")
@@ -59,13 +62,14 @@ def _parser() -> argparse.ArgumentParser:
     session_args(p)
     for name, helps in (("ingest", "load landed years into the fact table"),
                         ("refresh", "refresh the nine summaries for a window"),
-                        ("daily-load", "load, then refresh")):
+                        ("daily-load", "load, then refresh"),
+                        ("load-changes", "load, then refresh the summary rows whose trips came or went")):
         p = sub.add_parser(name, help=helps)
-        p.add_argument("--db", required=True, help="database holding the trip tables")
+        database_args(p)
         session_args(p)
         if name != "refresh":
             load_args(p)
-        if name != "ingest":
+        if name in ("refresh", "daily-load"):
             window_args(p)
     return parser
 
@@ -74,11 +78,14 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
     spark = build_session(conf=conf, metastore=args.metastore)
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory" and not args.in_memory_catalog:
-        sys.exit("Spark's catalog is in memory: the next command would not find the tables. Name a metastore with "
-                 "--metastore, or pass --in-memory-catalog.")
+    location = getattr(args, "location", None)
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory" and not (location or args.in_memory_catalog):
+        sys.exit("Spark's catalog is in memory: the next command would not find the tables. Name the database's folder with "
+                 "--location or a metastore with --metastore, or pass --in-memory-catalog.")
+    if location:
+        tables.open_database(spark, args.db, location)
     if args.command == "setup":
-        tables.create_namespace(spark, args.db, args.location)
+        tables.create_namespace(spark, args.db)
         tables.create_fact(spark, args.db)
         tables.create_summaries(spark, args.db)
         return
@@ -89,6 +96,9 @@ def main(argv: list[str] | None = None) -> None:
         else:
             print(report.orderBy(*report.columns).toPandas().to_string(index=False))
         return
+    if args.command == "load-changes":
+        pipeline.load_changes(spark, args.root, args.db, args.first_year, args.last_year, mode=args.mode)
+        return
     options = {}
     if args.command != "ingest":
         options = dict(null_safe=args.null_safe, full_groups=args.full_groups, true_units=args.true_units,

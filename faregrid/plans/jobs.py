@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from faregrid.operators import quality
 from faregrid.operators.summaries import summarize
+from faregrid.operators.totals import Totals
 from faregrid.operators.usage import run_costs
 from faregrid.operators.usage import usage_by_profile as _usage_by_profile
 from faregrid.operators.usage import usage_report as _usage_report
 from faregrid.operators.window import trips_in_window as _trips_in_window
 from faregrid.operators.window import with_duration
-from faregrid.plans.pipeline import refresh, refresh_summary, summary_source
+from faregrid.plans.pipeline import refresh, refresh_summary, replace_groups, summary_source
 from faregrid.schemas import PICKUP, RAW_TRIPS, SPECS_BY_NAME, SUMMARY_SPECS
 from faregrid.session import fresh_path
 from faregrid.sources import tables
@@ -354,6 +355,24 @@ def refresh_all_null_safe(spark: SparkSession, data_dir: str, start: dt.date = S
     return spark.read.parquet(path)
 
 
+def repair_stored_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four stored summaries after a repair: one row with fresh measures for every key that trips of any date have.
+
+    Keys without trips are history and stay as stored, repeats included.
+    """
+    db = fresh_database(spark)
+    totals = Totals.of(read_trips(spark, data_dir).where(F.col(PICKUP).isNotNull()), tuple(STORED_TABLES))
+    parts = []
+    for name, table in STORED_TABLES.items():
+        spec, fresh = SPECS_BY_NAME[name], totals.summary(name)
+        tables.create_summary(spark, db, spec, table, initial=read_table(spark, data_dir, table))
+        replace_groups(spark, db, table, spec, fresh, fresh)
+        parts.append(tables.read_summary(spark, db, table, spec).withColumn("stored_table", F.lit(table)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(
+        "stored_table", "vendorID", "trip_date", "puYear", "puMonth", "puLocationId", "doLocationId", "trip_hour", "trip_count",
+        "total_fare", "avg_speed_mph", "avg_fare_per_mile", "avg_fare_per_minute")
+
+
 # ---------------------------------------------------------------- refreshes from empty tables
 
 def _refresh_halves(name: str, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregrid.functions import utc_date
 from faregrid.functions.trips import pickup_in_window
 from faregrid.operators import summaries as A
+from faregrid.operators.totals import BY_ZONES, Totals
 from faregrid.operators.upsert import upsert
 from faregrid.operators.window import trips_in_window, with_duration
-from faregrid.schemas import SPECS_BY_NAME, SUMMARY_SPECS, SummarySpec
+from faregrid.schemas import PICKUP, SPECS_BY_NAME, SUMMARY_SPECS, ZONE_PAIR_SPEED, SummarySpec
 from faregrid.session import materialize
 from faregrid.sources import tables
 from faregrid.sources.landing import read_years
+from faregrid.sources.versions import OutdatedVersionError
 
 #: Summaries whose key holds no pick-up time, so a window may cover part of a
 #: group; only these can be recomputed over whole groups.
@@ -78,10 +83,11 @@ def summary_source(name: str, trips: DataFrame, start: dt.date, end: dt.date, *,
 
 def refresh_summary(spark: SparkSession, db: str, name: str, trips: DataFrame, start: dt.date, end: dt.date, *,
                     table: str | None = None, null_safe: bool = False, full_groups: bool = False,
-                    true_units: bool = False, prune: bool = False, prune_margin: tuple[int, int] = (0, 0)) -> None:
+                    true_units: bool = False, prune: bool = False, prune_margin: tuple[int, int] = (0, 0),
+                    source: DataFrame | None = None) -> None:
     """Recompute summary ``name`` over the window and upsert it into its stored table.
 
-    ``table`` names the stored table (default: the summary's own name); a
+    ``source`` may hold the window's rows of the summary, if they are known already. ``table`` names the stored table (default: the summary's own name); a
     missing table is created holding the window's rows. A window with
     ``start > end`` changes nothing.
     """
@@ -89,8 +95,9 @@ def refresh_summary(spark: SparkSession, db: str, name: str, trips: DataFrame, s
         return
     spec = SPECS_BY_NAME[name]
     table = table or name
-    source = summary_source(name, trips, start, end, full_groups=full_groups, true_units=true_units, prune=prune,
-                            prune_margin=prune_margin)
+    if source is None:
+        source = summary_source(name, trips, start, end, full_groups=full_groups, true_units=true_units, prune=prune,
+                                prune_margin=prune_margin)
     if not tables.table_exists(spark, db, table):
         # Upserting into an empty table yields the source itself.
         tables.create_summary(spark, db, spec, table, initial=source)
@@ -106,24 +113,25 @@ def upsert_stored(spark: SparkSession, db: str, table: str, spec: SummarySpec, s
     The source is computed once (the upsert reads it twice; materializing it
     also keeps Catalyst from moving the anti-join below the aggregation onto
     raw trip rows). A table stored by month reads, merges and rewrites only
-    the months the source holds. Returns the snapshot folder written and the
+    the months the source holds. If another writer replaces the same rows at
+    the same time, the source is merged again into what that one stored. Returns the snapshot folder written and the
     months it serves (``None`` for a whole table), or ``None`` if the source
     is empty and nothing changed.
     """
     source = materialize(source)
     if source.isEmpty():
         return None
-    if spec.time_key:
-        months = [r[0] for r in source.select(tables.month_of(spec)).distinct().collect()]
-        stored = tables.read_months(spark, db, table, spec, months)
-        merged = upsert(stored, source, spec.keys, spec.measures, null_safe=null_safe, candidates=candidates,
-                        validate=False)
-        # Every touched month holds source rows, so the merged rows hold exactly these months.
-        return tables.replace_months(spark, db, table, merged, spec, months)
-    stored = tables.read_summary(spark, db, table, spec)
-    merged = upsert(stored, source, spec.keys, spec.measures, null_safe=null_safe, candidates=candidates,
-                    validate=False)
-    return tables.replace_summary(spark, db, table, merged, spec), None
+    months = [r[0] for r in source.select(tables.month_of(spec)).distinct().collect()] if spec.time_key else None
+    while True:
+        seen = tables.current_version(spark, db, table)
+        merged = upsert(tables.read_version(spark, seen, spec, months), source, spec.keys, spec.measures, null_safe=null_safe,
+                        candidates=candidates, validate=False)
+        try:
+            if spec.time_key:
+                return tables.replace_months(spark, db, table, merged, spec, months, seen)
+            return tables.replace_summary(spark, db, table, merged, spec, seen), None
+        except OutdatedVersionError:  # another refresh has stored its rows meanwhile: merge into those
+            continue
 
 
 def refresh(spark: SparkSession, db: str, start: dt.date, end: dt.date, *, trips: DataFrame | None = None,
@@ -133,32 +141,131 @@ def refresh(spark: SparkSession, db: str, start: dt.date, end: dt.date, *, trips
     """Refresh the summaries (all nine by default) for the window ``start..end``.
 
     ``trips`` defaults to the fact table of ``db``; ``targets`` maps a summary
-    name to the stored table it is upserted into. Each summary scans only the
-    columns it needs, with the window pushed into the scan. The summaries are
-    independent tables, so up to ``parallelism`` of them are refreshed at once
-    as concurrent Spark jobs, which fills task slots that one job's small
-    stages leave idle. If any fails, the others still complete and the first
-    error is raised afterwards.
+    name to the stored table it is upserted into. The window's trips are read
+    twice, however many summaries are refreshed: they follow from two sets of
+    totals (:mod:`faregrid.operators.totals`). Only summaries recomputed over
+    whole groups read trips of their own. The summaries are independent tables,
+    so up to ``parallelism`` of them are refreshed at once as concurrent Spark
+    jobs, which fills task slots that one job's small stages leave idle. If any
+    fails, the others still complete and the first error is raised afterwards.
     """
-    _day(start), _day(end)
+    if _day(start) > _day(end):
+        return
     unknown = set(names or ()) - set(SPECS_BY_NAME)
     if unknown:
         raise ValueError(f"unknown summaries: {sorted(unknown)}")
     all_trips = trips if trips is not None else tables.read_fact(spark, db)
     selected = [spec.name for spec in SUMMARY_SPECS if names is None or spec.name in names]
+    shared = tuple(name for name in selected if not (full_groups and name in WHOLE_GROUP_SUMMARIES))
+    totals = Totals.of(trips_in_window(all_trips, start, end, prune=prune, prune_margin=prune_margin), shared, true_units)
 
     def run(name: str) -> None:
         refresh_summary(spark, db, name, all_trips, start, end, table=(targets or {}).get(name),
                         null_safe=null_safe, full_groups=full_groups, true_units=true_units, prune=prune,
-                        prune_margin=prune_margin)
+                        prune_margin=prune_margin, source=totals.summary(name) if name in shared else None)
+
+    _each(run, selected, parallelism)
 
+
+def _each(run: Callable[[str], None], names: list[str], parallelism: int) -> None:
+    """Run for each name, several at once; all complete before the first error is raised."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(run, name) for name in selected]
+        futures = [pool.submit(run, name) for name in names]
     errors = [f.exception() for f in futures if f.exception() is not None]
     if errors:
         raise errors[0]
 
 
+def replace_groups(spark: SparkSession, db: str, table: str, spec: SummarySpec, keys: DataFrame, fresh: DataFrame) -> None:
+    """Make ``fresh`` the only rows that the stored summary ``table`` has for ``keys``; NULL equals NULL.
+
+    A key without a fresh row loses its stored rows, repeated ones included. All other rows stay as they are. A table stored
+    by month reads and rewrites only the months of ``keys``. As in :func:`upsert_stored`, rows that another writer stores
+    meanwhile are kept.
+    """
+    keys = materialize(keys.select(*spec.keys).distinct())
+    if keys.isEmpty():
+        return
+    fresh = materialize(fresh)
+    months = [r[0] for r in keys.select(tables.month_of(spec)).distinct().collect()] if spec.time_key else None
+    replaced, names = A.renamed_keys(keys, spec.keys, "_replaced_")
+    while True:
+        seen = tables.current_version(spark, db, table)
+        stored = tables.read_version(spark, seen, spec, months)
+        kept = stored.join(replaced, A.key_match(stored, replaced, spec.keys, names, null_safe=True), "left_anti")
+        try:
+            if spec.time_key:
+                tables.replace_months(spark, db, table, kept.unionByName(fresh), spec, months, seen)
+            else:
+                tables.replace_summary(spark, db, table, kept.unionByName(fresh), spec, seen)
+            return
+        except OutdatedVersionError:
+            continue
+
+
+#: Ranges of days that a filter of changed days has at most; nearer ranges are joined, which only reads more.
+DAY_RANGES = 50
+
+
+def _on_days(days: list[dt.date]) -> Column:
+    """Pick-up falls on one of ``days``, or on a day between two near ones: a few ranges that reach the scan."""
+    days = sorted(days)
+    gaps = sorted(range(1, len(days)), key=lambda i: days[i - 1] - days[i])[:DAY_RANGES - 1]
+    cuts = [0, *sorted(i for i in gaps if (days[i] - days[i - 1]).days > 1), len(days)]
+    return reduce(lambda a, b: a | b, [pickup_in_window(days[a], days[b - 1]) for a, b in zip(cuts, cuts[1:]) if b > a], F.lit(False))
+
+
+def refresh_changed(spark: SparkSession, db: str, changed: list[Totals], *, true_units: bool = False, parallelism: int = 4) -> None:
+    """Recompute every row of the nine stored summaries that a changed trip belongs to, over all trips now loaded.
+
+    ``changed`` holds totals of trips that have been added or taken away. No date window is needed, so late trips correct
+    days long stored, and rows whose trips are all gone are deleted. Trips without a pick-up time take no part. The fact
+    table is read three times: for the changed days and folder months, for the changed days by zone, and for zone pairs,
+    whose speeds rest on trips of all dates. Rows come out the same however the trips were split into loads.
+    """
+    times = reduce(DataFrame.unionByName, [t.time for t in changed])
+    days = [r[0] for r in times.select(utc_date("trip_hour")).distinct().collect()]
+    if not days:
+        return
+    folders = reduce(lambda a, b: a | b, [(F.col("puYear") == y) & (F.col("puMonth") == m) for y, m in
+                                          times.select("puYear", "puMonth").distinct().collect()])
+    trips = tables.read_fact(spark, db).where(F.col(PICKUP).isNotNull())
+    on_days, by_zone = _on_days(days), tuple(set(BY_ZONES) - {ZONE_PAIR_SPEED.name})
+    fresh = Totals(Totals.of(trips.where(on_days | folders), tuple(set(SPECS_BY_NAME) - set(BY_ZONES))).time,
+                   Totals.of(trips.where(on_days), by_zone, true_units).zones)
+
+    def run(name: str) -> None:
+        spec = SPECS_BY_NAME[name]
+        tables.create_summary(spark, db, spec)
+        keys = reduce(DataFrame.unionByName, [t.summary(name).select(*spec.keys) for t in changed]).distinct()
+        rows = A.avg_speed_per_zone_pair(trips, true_units) if name == ZONE_PAIR_SPEED.name else fresh.summary(name)
+        touched, names = A.renamed_keys(keys, spec.keys, "_touched_")
+        rows = rows.join(touched, A.key_match(rows, touched, spec.keys, names, null_safe=True), "left_semi")
+        replace_groups(spark, db, name, spec, keys, rows)
+
+    _each(run, list(SPECS_BY_NAME), parallelism)
+
+
+def load_changes(spark: SparkSession, root: str, db: str, first_year: int, last_year: int, mode: str = "append",
+                 **refresh_options) -> None:
+    """Load the landed years, then bring just the summary rows in line whose trips came or went.
+
+    With ``mode="replace"`` these are also the rows of the trips that the years held before. See :func:`refresh_changed`.
+    """
+    tables.create_namespace(spark, db)
+    tables.create_fact(spark, db)
+    landed = read_years(spark, root, _year(first_year), _year(last_year))
+    if landed is None:
+        return
+    picked_up, true_units = F.col(PICKUP).isNotNull(), refresh_options.get("true_units", False)
+    changed = [Totals.of(with_duration(landed).where(picked_up), true_units=true_units)]
+    if mode == "replace":
+        old = tables.read_fact(spark, db).where(picked_up & F.col("puYear").between(first_year, last_year))
+        changed.append(Totals.of(old, true_units=true_units))
+    ingest(spark, root, db, first_year, last_year, mode=mode)
+    refresh_changed(spark, db, changed, **refresh_options)
+
+
 def daily_load(spark: SparkSession, root: str, db: str, first_year: int, last_year: int, start: dt.date,
                end: dt.date, mode: str = "append", **refresh_options) -> None:
     """Load the landed years, then refresh the summaries for the window if the load succeeded.
