@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 def conversations(turns: DataFrame) -> DataFrame:
-    """``(conv_id, turns)`` with each conversation's roles and texts in the order of ``turn``."""
+    """``(conv_id, turns)`` with each conversation's roles and texts in the order of ``turn``.
+
+    A null turn comes first; turns of equal number are ordered by role and text, null first. Null roles and texts stay null,
+    repeated rows repeated, and rows with a null ``conv_id`` are one conversation.
+    """
     ordered = F.array_sort(F.collect_list(F.struct("turn", "role", "text")))
     return turns.groupBy("conv_id").agg(F.transform(ordered, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"))
 
@@ -32,9 +36,11 @@ def format_pairs(pairs: DataFrame) -> DataFrame:
     all others. Null or empty conversations give an empty completion. Other columns stay; ``prompt`` is replaced.
     """
     empty = F.array().cast("array<struct<role:string,text:string>>")
+    columns = pairs.columns
     pairs = pairs.withColumns({side: F.coalesce(side, empty) for side in ("chosen", "rejected")})
-    pairs = pairs.withColumn("_common", common_turns(F.col("chosen"), F.col("rejected")))
-    completion = lambda side: F.transform(F.slice(side, F.col("_common") + 1, F.size(side)), lambda turn: F.struct(
+    common = next(name for name in ("common", *(f"common_{i}" for i in range(len(columns) + 1))) if name not in columns)
+    pairs = pairs.withColumn(common, common_turns(F.col("chosen"), F.col("rejected")))
+    completion = lambda side: F.transform(F.slice(side, F.col(common) + 1, F.size(side)), lambda turn: F.struct(
         _rendered(turn).alias("text"), F.coalesce(turn["role"] == "assistant", F.lit(False)).alias("learn")))
-    prompt = F.array_join(F.transform(F.slice("chosen", 1, F.col("_common")), _rendered), "")
-    return pairs.withColumns({"prompt": prompt, "chosen": completion("chosen"), "rejected": completion("rejected")}).drop("_common")
+    prompt = F.array_join(F.transform(F.slice("chosen", 1, F.col(common)), _rendered), "")
+    return pairs.withColumns({"prompt": prompt, "chosen": completion("chosen"), "rejected": completion("rejected")}).drop(common)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from faregrid.llm import bpe, packing, preferences
 
 
@@ -62,7 +64,8 @@ def test_prompt_is_the_common_start(spark):
     a, b, c = ("user", "Hi"), ("assistant", "Hello"), ("assistant", None)
     rows = [(1, [a, b], [a, c]), (2, [a], [a]), (3, None, [b]), (4, [], []), (5, [a, b, a], [a, b])]
     turns = "array<struct<role:string,text:string>>"
-    pairs = spark.createDataFrame(rows, f"id long, chosen {turns}, rejected {turns}")
+    pairs = spark.createDataFrame(rows, f"id long, chosen {turns}, rejected {turns}").withColumns({"common": F.lit(1), "_common": F.lit(2)})
+    assert preferences.format_pairs(pairs).columns == [*pairs.columns, "prompt"]
     found = {r.id: (r.prompt, [tuple(t) for t in r.chosen], [tuple(t) for t in r.rejected]) for r in preferences.format_pairs(pairs).collect()}
     hi, hello = "<|user|>\nHi<|end|>\n", "<|assistant|>\nHello<|end|>\n"
     assert found == {1: (hi, [(hello, True)], [("<|assistant|>\n<|end|>\n", True)]), 2: (hi, [], []),
