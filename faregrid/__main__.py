@@ -24,7 +24,9 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--root", required=True, help="landing folder holding puYear=Y/puMonth=M folders")
         p.add_argument("--first-year", type=int, required=True)
         p.add_argument("--last-year", type=int, required=True)
-        p.add_argument("--mode", choices=["append", "replace"], default="append")
+        p.add_argument("--mode", choices=pipeline.MODES, default="append",
+                       help="add the rows, replace the years, or add just the files that no load has read")
+        p.add_argument("--changed-layouts", action="store_true", help="take files whose columns differ from the declared ones")
 
     def window_args(p):
         p.add_argument("--start", type=dt.date.fromisoformat, required=True, help="first pick-up day, YYYY-MM-DD")
@@ -97,19 +99,20 @@ def main(argv: list[str] | None = None) -> None:
             print(report.orderBy(*report.columns).toPandas().to_string(index=False))
         return
     if args.command == "load-changes":
-        pipeline.load_changes(spark, args.root, args.db, args.first_year, args.last_year, mode=args.mode)
+        pipeline.load_changes(spark, args.root, args.db, args.first_year, args.last_year, mode=args.mode,
+                              changed_layouts=args.changed_layouts)
         return
     options = {}
     if args.command != "ingest":
         options = dict(null_safe=args.null_safe, full_groups=args.full_groups, true_units=args.true_units,
                        prune=args.prune, prune_margin=tuple(args.prune_margin), parallelism=args.parallelism)
     if args.command == "ingest":
-        pipeline.ingest(spark, args.root, args.db, args.first_year, args.last_year, mode=args.mode)
+        pipeline.ingest(spark, args.root, args.db, args.first_year, args.last_year, mode=args.mode, changed_layouts=args.changed_layouts)
     elif args.command == "refresh":
         pipeline.refresh(spark, args.db, args.start, args.end, **options)
     else:
         pipeline.daily_load(spark, args.root, args.db, args.first_year, args.last_year, args.start, args.end,
-                            mode=args.mode, **options)
+                            mode=args.mode, changed_layouts=args.changed_layouts, **options)
 
 
 if __name__ == "__main__":

@@ -102,3 +102,22 @@ def outdated_rows(stored: DataFrame, fresh: DataFrame, spec: SummarySpec, tolera
                                        F.when(both & differs, "outdated")))
     return (sides[0].unionByName(sides[1]).groupBy(*spec.keys).agg(*found)
             .select(*spec.keys, F.explode(problems).alias("problem"), "stored_rows"))
+
+
+def trips_behind_measures(trips: DataFrame) -> DataFrame:
+    """How many trips of each landed folder enter each fare, cost and speed measure (``used_trips``), of how many.
+
+    The rest is silently left out: trips without a pick-up time, with a missing part, or with a divisor of zero.
+    """
+    fare, distance, duration = F.col("fareAmount").isNotNull(), F.col("tripDistance"), F.col("tripDuration")
+    used = {
+        "total_fare": fare,
+        "cost_per_mile": (distance > 0) & fare & F.col("tollsAmount").isNotNull() & F.col("mtaTax").isNotNull(),
+        "avg_fare_per_mile": fare & (distance != 0),
+        "avg_fare_per_minute": fare & (duration != 0),
+        "avg_speed_mph": (duration > 0) & distance.isNotNull(),
+    }
+    counts = trips.groupBy("puYear", "puMonth").agg(F.count("*").alias("trip_count"), *[
+        F.count_if(F.coalesce(F.col(PICKUP).isNotNull() & rule, F.lit(False))).alias(name) for name, rule in used.items()])
+    return counts.unpivot(["puYear", "puMonth", "trip_count"], list(used), "measure", "used_trips").select(
+        "puYear", "puMonth", "measure", "trip_count", "used_trips")

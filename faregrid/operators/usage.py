@@ -6,7 +6,9 @@ row per run and clock hour it touched, with the run's parameters in a map.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,3 +134,43 @@ def run_costs(usage: DataFrame, timeline: DataFrame) -> DataFrame:
                  F.avg(minutes_between("began", "ended")).alias("avg_run_minutes"))
             .select("profile", "profile_detail", "run_count", "DBUs",
                     (F.col("DBUs").cast("double") / F.col("run_count")).alias("dbus_per_run"), "avg_run_minutes"))
+
+
+def _hours(start: str, end: str) -> Column:
+    """The starts of the clock hours, in microseconds, that a time from ``start`` to ``end`` touches; none if it has no length."""
+    hour = 3_600_000_000
+    first, last = F.col(start) - F.pmod(F.col(start), F.lit(hour)), F.col(end) - 1
+    return F.when(F.col(start) < F.col(end), F.sequence(first, last - F.pmod(last, F.lit(hour)), F.lit(hour)))
+
+
+def usage_by_period(usage: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Compute units (``DBUs``) of each run and period, with every usage record shared among the periods it overlaps.
+
+    Shares are in proportion to the time of overlap, cut to six decimals toward zero; the period that starts last also gets
+    what remains, so a run's units add up exactly. Usage that overlaps no period of its run, or names an unknown run, has a row
+    of the run with NULL times; usage without a run is left out. Rows of one run and period start are copies of one period.
+
+    Usage and periods meet by run and clock hour, so a run of many hours doesn't pair each record with every period.
+    """
+    micros = lambda column: F.unix_micros(column)
+    own = usage.select("record_id", F.col("usage_metadata.job_run_id").alias("run_id"), micros("usage_start_time").alias("used_from"),
+                       micros("usage_end_time").alias("used_to"), (F.col("usage_quantity") * 1_000_000).cast("long").alias("units"))
+    own = own.where(F.col("run_id").isNotNull())
+    periods = timeline.groupBy(F.col("run_id").alias("ran"), "period_start_time").agg(F.max("period_end_time").alias("period_end_time"))
+    periods = periods.withColumns({"ran_from": micros("period_start_time"), "ran_to": micros("period_end_time")})
+    by_hour = own.withColumn("hour", F.explode(_hours("used_from", "used_to"))).join(
+        periods.withColumn("of_hour", F.explode(_hours("ran_from", "ran_to"))), (F.col("run_id") == F.col("ran")) & (F.col("hour") == F.col("of_hour")))
+    overlap = (F.least("used_to", "ran_to", F.col("hour") + 3_600_000_000) - F.greatest("used_from", "ran_from", "hour")).alias("overlap")
+    record = ["record_id", "run_id", "units"]
+    shared = (by_hour.select(*record, "period_start_time", "period_end_time", overlap).where("overlap > 0")
+              .groupBy(*record, "period_start_time", "period_end_time").agg(F.sum("overlap").alias("overlap")))
+    of_record = Window.partitionBy("record_id")
+    share = F.expr("CAST(units AS DECIMAL(19,0)) * CAST(overlap AS DECIMAL(18,0)) DIV CAST(whole AS DECIMAL(18,0))")
+    shared = shared.withColumns({"whole": F.sum("overlap").over(of_record), "last": F.max("period_start_time").over(of_record)}).withColumn("share", share)
+    rest = F.when(F.col("period_start_time") == F.col("last"), F.col("units") - F.sum("share").over(of_record)).otherwise(0)
+    shared = shared.withColumn("share", F.col("share") + rest)
+    alone = own.join(shared.select("record_id").distinct(), "record_id", "left_anti").select(
+        "run_id", *[F.lit(None).cast("timestamp").alias(c) for c in ("period_start_time", "period_end_time")], F.col("units").alias("share"))
+    columns = ["run_id", "period_start_time", "period_end_time"]
+    total = F.sum(F.col("share").cast("decimal(19,0)")) * F.lit(Decimal("0.000001"))
+    return shared.select(*columns, "share").unionByName(alone).groupBy(*columns).agg(total.cast(DBU_TYPE).alias("DBUs"))

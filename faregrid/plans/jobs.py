@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from faregrid.operators import quality
 from faregrid.operators.summaries import summarize
 from faregrid.operators.totals import Totals
-from faregrid.operators.usage import run_costs
+from faregrid.operators.usage import run_costs, usage_by_period
 from faregrid.operators.usage import usage_by_profile as _usage_by_profile
 from faregrid.operators.usage import usage_report as _usage_report
 from faregrid.operators.window import trips_in_window as _trips_in_window
 from faregrid.operators.window import with_duration
+from faregrid.operators.zones import busiest_zones
 from faregrid.plans.pipeline import refresh, refresh_summary, replace_groups, summary_source
 from faregrid.schemas import PICKUP, RAW_TRIPS, SPECS_BY_NAME, SUMMARY_SPECS
 from faregrid.session import fresh_path
@@ -211,6 +212,16 @@ def window_count_reconciliation(spark: SparkSession, data_dir: str, start: dt.da
     return quality.window_count_reconciliation(read_trips(spark, data_dir), start, end)
 
 
+def trips_behind_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips each published fare, cost and speed measure rests on, per landed folder."""
+    return quality.trips_behind_measures(read_trips(spark, data_dir))
+
+
+def busiest_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest pick-up zones of each month, and how each ranked the month before."""
+    return busiest_zones(read_trips(spark, data_dir))
+
+
 # ---------------------------------------------------------------- usage report
 
 def outdated_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,6 +263,11 @@ def usage_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _usage_by_profile(read_table(spark, data_dir, "billing_usage"), read_table(spark, data_dir, "run_timeline"))
 
 
+def run_usage_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's metered usage, shared among the periods it ran in."""
+    return usage_by_period(read_table(spark, data_dir, "billing_usage"), read_table(spark, data_dir, "run_timeline"))
+
+
 def run_cost_by_cluster_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """What runs cost and how long they take, by the cluster and workload labels they were started with."""
     return run_costs(read_table(spark, data_dir, "billing_usage"), read_table(spark, data_dir, "run_timeline"))

@@ -18,8 +18,8 @@ from faregrid.operators.upsert import upsert
 from faregrid.operators.window import trips_in_window, with_duration
 from faregrid.schemas import PICKUP, SPECS_BY_NAME, SUMMARY_SPECS, ZONE_PAIR_SPEED, SummarySpec
 from faregrid.session import materialize
-from faregrid.sources import tables
-from faregrid.sources.landing import read_years
+from faregrid.sources import loads, tables
+from faregrid.sources.landing import read_files, read_years
 from faregrid.sources.versions import OutdatedVersionError
 
 #: Summaries whose key holds no pick-up time, so a window may cover part of a
@@ -39,22 +39,41 @@ def _day(value) -> dt.date:
     return value
 
 
-def ingest(spark: SparkSession, root: str, db: str, first_year: int, last_year: int, mode: str = "append") -> None:
+#: How a load treats what the fact table already has of its years.
+MODES = ("append", "replace", "new")
+
+
+def ingest(spark: SparkSession, root: str, db: str, first_year: int, last_year: int, mode: str = "append",
+           changed_layouts: bool = False) -> None:
     """Load landed years ``first_year..last_year`` into the fact table with their ``tripDuration``.
 
-    All years are read as one DataFrame and written in one job (append) or one
-    partition overwrite per year (replace). A missing year folder fails the
+    All years are read as one DataFrame and written in one job, or with
+    ``mode="replace"`` in one for each year. ``mode="new"`` appends just the files
+    that no load has read before, so it can be repeated while files keep arriving,
+    also after a load that stopped part way. A missing year folder fails the
     read, before anything is written; ``first_year > last_year`` writes nothing.
+    ``changed_layouts`` takes files whose columns differ from the declared ones.
     """
     first_year, last_year = _year(first_year), _year(last_year)
-    if mode not in ("append", "replace"):
-        raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     tables.create_namespace(spark, db)
     tables.create_fact(spark, db)
     raw = read_years(spark, root, first_year, last_year)
     if raw is None:
         return
-    tables.write_trips(spark, with_duration(raw), db, mode=mode, years=list(range(first_year, last_year + 1)))
+    loads.finish(spark, db)
+    landed = sorted(raw.inputFiles())
+    rows = read_files(spark, root, landed, changed_layouts) if changed_layouts and landed else raw
+    if mode != "new":
+        tables.write_trips(spark, with_duration(rows), db, mode=mode, years=list(range(first_year, last_year + 1)))
+        loads.record(spark, db, landed)
+        return
+    while new := sorted(set(landed) - loads.loaded_files(spark, db)):
+        if new != landed:
+            rows = read_files(spark, root, new, changed_layouts)
+        if loads.append(spark, db, with_duration(rows), new):
+            return
 
 
 def window_candidates(spec: SummarySpec, start: dt.date, end: dt.date) -> Column | None:
@@ -247,7 +266,7 @@ def refresh_changed(spark: SparkSession, db: str, changed: list[Totals], *, true
 
 
 def load_changes(spark: SparkSession, root: str, db: str, first_year: int, last_year: int, mode: str = "append",
-                 **refresh_options) -> None:
+                 changed_layouts: bool = False, **refresh_options) -> None:
     """Load the landed years, then bring just the summary rows in line whose trips came or went.
 
     With ``mode="replace"`` these are also the rows of the trips that the years held before. See :func:`refresh_changed`.
@@ -257,21 +276,23 @@ def load_changes(spark: SparkSession, root: str, db: str, first_year: int, last_
     landed = read_years(spark, root, _year(first_year), _year(last_year))
     if landed is None:
         return
+    files = landed.inputFiles()
+    landed = read_files(spark, root, files, changed_layouts) if changed_layouts and files else landed
     picked_up, true_units = F.col(PICKUP).isNotNull(), refresh_options.get("true_units", False)
     changed = [Totals.of(with_duration(landed).where(picked_up), true_units=true_units)]
     if mode == "replace":
         old = tables.read_fact(spark, db).where(picked_up & F.col("puYear").between(first_year, last_year))
         changed.append(Totals.of(old, true_units=true_units))
-    ingest(spark, root, db, first_year, last_year, mode=mode)
+    ingest(spark, root, db, first_year, last_year, mode=mode, changed_layouts=changed_layouts)
     refresh_changed(spark, db, changed, **refresh_options)
 
 
 def daily_load(spark: SparkSession, root: str, db: str, first_year: int, last_year: int, start: dt.date,
-               end: dt.date, mode: str = "append", **refresh_options) -> None:
+               end: dt.date, mode: str = "append", changed_layouts: bool = False, **refresh_options) -> None:
     """Load the landed years, then refresh the summaries for the window if the load succeeded.
 
     Missing summary tables are created by the refresh.
     """
     _day(start), _day(end)
-    ingest(spark, root, db, first_year, last_year, mode=mode)
+    ingest(spark, root, db, first_year, last_year, mode=mode, changed_layouts=changed_layouts)
     refresh(spark, db, start, end, **refresh_options)

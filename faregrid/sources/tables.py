@@ -344,6 +344,14 @@ def summary_sizes(spark: SparkSession, db: str) -> DataFrame:
     return result
 
 
+def writable_fact(spark: SparkSession, db: str) -> str:
+    """The fact table's full name, if loads may write to it."""
+    name = create_fact(spark, db)
+    if WHOLE in current_version(spark, db, FACT_TABLE).folders:
+        raise ValueError(f"{name} is fed by a stream; rows written by a load would not be seen")
+    return name
+
+
 def write_trips(spark: SparkSession, trips: DataFrame, db: str, mode: str = "append",
                 years: list[int] | None = None) -> None:
     """Write fact rows into the partitioned fact table.
@@ -361,9 +369,7 @@ def write_trips(spark: SparkSession, trips: DataFrame, db: str, mode: str = "app
     A folder fed by a stream can only be written by that stream: anything
     else would stay invisible, so it is refused before any write.
     """
-    name = create_fact(spark, db)
-    if WHOLE in current_version(spark, db, FACT_TABLE).folders:
-        raise ValueError(f"{name} is fed by a stream; rows written by a load would not be seen")
+    name = writable_fact(spark, db)
     rows = conform(trips, FACT_TRIPS).sortWithinPartitions(*FACT_PARTITIONS, "tpepPickupDateTime")
     if mode == "append":
         _add_new_months(spark, db, trips)
@@ -379,19 +385,28 @@ def _load_folder(spark: SparkSession, db: str, year: int) -> str:
     return _new_folder(f"{database_location(spark, db)}/{FACT_TABLE}/_loads", f"puYear={year}")
 
 
+def new_load_folder(spark: SparkSession, db: str) -> str:
+    """An unused folder for the rows of a load that holds several years."""
+    return _new_folder(f"{database_location(spark, db)}/{FACT_TABLE}/_loads", "load")
+
+
 def _add_new_months(spark: SparkSession, db: str, trips: DataFrame) -> None:
     """Give each month of ``trips`` that the table lacks a fresh folder.
 
     Its default folder may still hold rows from before the month was dropped.
     """
     months = sorted((r[0], r[1]) for r in trips.select(*FACT_PARTITIONS).distinct().collect() if None not in r)
+    add_months(spark, db, {f"puYear={y}/puMonth={m}": f"{_load_folder(spark, db, y)}/puMonth={m}" for y, m in months})
+
+
+def add_months(spark: SparkSession, db: str, folders: dict[str, str]) -> None:
+    """Let the fact table read these folders for the months it lacks; months it has keep theirs."""
     while True:
         seen = current_version(spark, db, FACT_TABLE)
-        parts = {f"puYear={y}/puMonth={m}": y for y, m in months}
-        folders = {part: f"{_load_folder(spark, db, y)}/{part.split('/')[1]}" for part, y in parts.items() if part not in seen.folders}
+        new = {part: folder for part, folder in folders.items() if part not in seen.folders}
         try:
-            if folders:
-                _switch(spark, db, FACT_TABLE, folders, seen)
+            if new:
+                _switch(spark, db, FACT_TABLE, new, seen)
             return
         except versions.OutdatedVersionError:  # another load has added one of these months
             continue
@@ -403,3 +418,29 @@ def _replace_year(spark: SparkSession, db: str, rows: DataFrame, year: int) -> N
     old = [part for part in current_version(spark, db, FACT_TABLE).folders if part.startswith(f"puYear={year}/")]
     new = {f"puYear={year}/{month}": f"{path}/{month}" for month in Files(spark).names(path) if month.startswith("puMonth=")}
     _switch(spark, db, FACT_TABLE, dict.fromkeys(old) | new)
+
+
+def compact_fact(spark: SparkSession, db: str, file_bytes: int = 128 << 20) -> list[tuple[str, int, int]]:
+    """Store months of the fact table that consist of many small files anew, in files of about ``file_bytes``.
+
+    A month is rewritten only if that leaves it fewer files. Its rows are first written in full to a fresh folder and then
+    switched, so the table stays readable; :func:`clean_up` removes the replaced files. Call it while no load appends, as a
+    row appended meanwhile to a rewritten month would be left behind. Returns ``(partition, files before, files after)``.
+    """
+    files, name = Files(spark), writable_fact(spark, db)
+    folders = current_version(spark, db, FACT_TABLE).folders
+    sizes = {part: list(files.data_files(folder).values()) for part, folder in folders.items()}
+    wanted = {part: max(1, -(-sum(own) // file_bytes)) for part, own in sizes.items()}
+    crowded = {part: n for part, n in wanted.items() if len(sizes[part]) > n}
+    if crowded:
+        path = new_load_folder(spark, db)
+        part = F.concat(F.lit("puYear="), "puYear", F.lit("/puMonth="), "puMonth")
+        rows = spark.table(name).where(part.isin(list(crowded)))
+        pieces = F.element_at(F.create_map(*[F.lit(x) for pair in crowded.items() for x in pair]), part)
+        # Rows of a piece meet in one task, which writes them to one file.
+        piece = F.pmod(F.xxhash64(*FACT_TRIPS.fieldNames()), pieces)
+        (rows.repartition(sum(crowded.values()), *FACT_PARTITIONS, piece).sortWithinPartitions(*FACT_PARTITIONS, "tpepPickupDateTime")
+         .write.partitionBy(*FACT_PARTITIONS).parquet(path))
+        _switch(spark, db, FACT_TABLE, {part: f"{path}/{part}" for part in crowded}, current_version(spark, db, FACT_TABLE))
+    after = current_version(spark, db, FACT_TABLE).folders
+    return [(part, len(own), len(files.data_files(after[part]))) for part, own in sizes.items()]
