@@ -11,7 +11,7 @@ import datetime as dt
 import sys
 
 from faregrid.operators.usage import usage_report
-from faregrid.plans import pipeline
+from faregrid.plans import changes, pipeline
 from faregrid.session import build_session
 from faregrid.sources import tables
 
@@ -99,8 +99,8 @@ def main(argv: list[str] | None = None) -> None:
             print(report.orderBy(*report.columns).toPandas().to_string(index=False))
         return
     if args.command == "load-changes":
-        pipeline.load_changes(spark, args.root, args.db, args.first_year, args.last_year, mode=args.mode,
-                              changed_layouts=args.changed_layouts)
+        changes.load_changes(spark, args.root, args.db, args.first_year, args.last_year, mode=args.mode,
+                             changed_layouts=args.changed_layouts)
         return
     options = {}
     if args.command != "ingest":

@@ -5,18 +5,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.functions import utc_date
 from faregrid.functions.trips import pickup_in_window
 from faregrid.operators import summaries as A
-from faregrid.operators.totals import BY_ZONES, Totals
+from faregrid.operators.totals import Totals
 from faregrid.operators.upsert import upsert
 from faregrid.operators.window import trips_in_window, with_duration
-from faregrid.schemas import PICKUP, SPECS_BY_NAME, SUMMARY_SPECS, ZONE_PAIR_SPEED, SummarySpec
+from faregrid.schemas import SPECS_BY_NAME, SUMMARY_SPECS, SummarySpec
 from faregrid.session import materialize
 from faregrid.sources import loads, tables
 from faregrid.sources.landing import read_files, read_years
@@ -183,10 +181,10 @@ def refresh(spark: SparkSession, db: str, start: dt.date, end: dt.date, *, trips
                         null_safe=null_safe, full_groups=full_groups, true_units=true_units, prune=prune,
                         prune_margin=prune_margin, source=totals.summary(name) if name in shared else None)
 
-    _each(run, selected, parallelism)
+    each_summary(run, selected, parallelism)
 
 
-def _each(run: Callable[[str], None], names: list[str], parallelism: int) -> None:
+def each_summary(run: Callable[[str], None], names: list[str], parallelism: int) -> None:
     """Run for each name, several at once; all complete before the first error is raised."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = [pool.submit(run, name) for name in names]
@@ -222,71 +220,6 @@ def replace_groups(spark: SparkSession, db: str, table: str, spec: SummarySpec,
             continue
 
 
-#: Ranges of days that a filter of changed days has at most; nearer ranges are joined, which only reads more.
-DAY_RANGES = 50
-
-
-def _on_days(days: list[dt.date]) -> Column:
-    """Pick-up falls on one of ``days``, or on a day between two near ones: a few ranges that reach the scan."""
-    days = sorted(days)
-    gaps = sorted(range(1, len(days)), key=lambda i: days[i - 1] - days[i])[:DAY_RANGES - 1]
-    cuts = [0, *sorted(i for i in gaps if (days[i] - days[i - 1]).days > 1), len(days)]
-    return reduce(lambda a, b: a | b, [pickup_in_window(days[a], days[b - 1]) for a, b in zip(cuts, cuts[1:]) if b > a], F.lit(False))
-
-
-def refresh_changed(spark: SparkSession, db: str, changed: list[Totals], *, true_units: bool = False, parallelism: int = 4) -> None:
-    """Recompute every row of the nine stored summaries that a changed trip belongs to, over all trips now loaded.
-
-    ``changed`` holds totals of trips that have been added or taken away. No date window is needed, so late trips correct
-    days long stored, and rows whose trips are all gone are deleted. Trips without a pick-up time take no part. The fact
-    table is read three times: for the changed days and folder months, for the changed days by zone, and for zone pairs,
-    whose speeds rest on trips of all dates. Rows come out the same however the trips were split into loads.
-    """
-    times = reduce(DataFrame.unionByName, [t.time for t in changed])
-    days = [r[0] for r in times.select(utc_date("trip_hour")).distinct().collect()]
-    if not days:
-        return
-    folders = reduce(lambda a, b: a | b, [(F.col("puYear") == y) & (F.col("puMonth") == m) for y, m in
-                                          times.select("puYear", "puMonth").distinct().collect()])
-    trips = tables.read_fact(spark, db).where(F.col(PICKUP).isNotNull())
-    on_days, by_zone = _on_days(days), tuple(set(BY_ZONES) - {ZONE_PAIR_SPEED.name})
-    fresh = Totals(Totals.of(trips.where(on_days | folders), tuple(set(SPECS_BY_NAME) - set(BY_ZONES))).time,
-                   Totals.of(trips.where(on_days), by_zone, true_units).zones)
-
-    def run(name: str) -> None:
-        spec = SPECS_BY_NAME[name]
-        tables.create_summary(spark, db, spec)
-        keys = reduce(DataFrame.unionByName, [t.summary(name).select(*spec.keys) for t in changed]).distinct()
-        rows = A.avg_speed_per_zone_pair(trips, true_units) if name == ZONE_PAIR_SPEED.name else fresh.summary(name)
-        touched, names = A.renamed_keys(keys, spec.keys, "_touched_")
-        rows = rows.join(touched, A.key_match(rows, touched, spec.keys, names, null_safe=True), "left_semi")
-        replace_groups(spark, db, name, spec, keys, rows)
-
-    _each(run, list(SPECS_BY_NAME), parallelism)
-
-
-def load_changes(spark: SparkSession, root: str, db: str, first_year: int, last_year: int, mode: str = "append",
-                 changed_layouts: bool = False, **refresh_options) -> None:
-    """Load the landed years, then bring just the summary rows in line whose trips came or went.
-
-    With ``mode="replace"`` these are also the rows of the trips that the years held before. See :func:`refresh_changed`.
-    """
-    tables.create_namespace(spark, db)
-    tables.create_fact(spark, db)
-    landed = read_years(spark, root, _year(first_year), _year(last_year))
-    if landed is None:
-        return
-    files = landed.inputFiles()
-    landed = read_files(spark, root, files, changed_layouts) if changed_layouts and files else landed
-    picked_up, true_units = F.col(PICKUP).isNotNull(), refresh_options.get("true_units", False)
-    changed = [Totals.of(with_duration(landed).where(picked_up), true_units=true_units)]
-    if mode == "replace":
-        old = tables.read_fact(spark, db).where(picked_up & F.col("puYear").between(first_year, last_year))
-        changed.append(Totals.of(old, true_units=true_units))
-    ingest(spark, root, db, first_year, last_year, mode=mode, changed_layouts=changed_layouts)
-    refresh_changed(spark, db, changed, **refresh_options)
-
-
 def daily_load(spark: SparkSession, root: str, db: str, first_year: int, last_year: int, start: dt.date,
                end: dt.date, mode: str = "append", changed_layouts: bool = False, **refresh_options) -> None:
     """Load the landed years, then refresh the summaries for the window if the load succeeded.

@@ -76,7 +76,8 @@ def open_database(spark: SparkSession, db: str, location: str) -> list[str]:
     create_namespace(spark, db, location)
     if Files(spark).full(database_location(spark, db)) != Files(spark).full(location):
         raise ValueError(f"database {db} lies in {database_location(spark, db)}, not in {location}")
-    found = versions.tables(spark, database_location(spark, db))
+    root = database_location(spark, db)
+    found = [table for table in versions.tables(spark, root) if versions.newest(spark, root, table).columns]
     for table in found:
         point(spark, db, table)
     return found
@@ -188,7 +189,7 @@ def read_fact(spark: SparkSession, db: str) -> DataFrame:
     return conform(spark.table(qualified(db, FACT_TABLE)), FACT_TRIPS)
 
 
-def _new_folder(parent: str, name: str) -> str:
+def new_folder(parent: str, name: str) -> str:
     """An unused folder that this process may remove again."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     path = f"{parent}/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
@@ -238,7 +239,7 @@ def create_summary(spark: SparkSession, db: str, spec: SummarySpec, table: str |
     table = table or spec.name
     if _version(spark, db, table) is not None:
         return qualified(db, table) if table_exists(spark, db, table) else point(spark, db, table)
-    path = _new_folder(f"{database_location(spark, db)}/{table}", "snapshot")
+    path = new_folder(f"{database_location(spark, db)}/{table}", "snapshot")
     _write_snapshot(initial if initial is not None else spark.createDataFrame([], spec.schema), spec, path)
     folders = _month_folders(spark, path) if spec.time_key else {WHOLE: path}
     try:
@@ -263,7 +264,7 @@ def replace_summary(spark: SparkSession, db: str, table: str, rows: DataFrame, s
     """
     if spec.time_key:
         raise ValueError(f"{spec.name} is stored by month; use replace_months")
-    path = _new_folder(f"{database_location(spark, db)}/{table}", "snapshot")
+    path = new_folder(f"{database_location(spark, db)}/{table}", "snapshot")
     _write_snapshot(rows, spec, path)
     _switch(spark, db, table, {WHOLE: path}, seen)
     return path
@@ -295,7 +296,7 @@ def replace_months(spark: SparkSession, db: str, table: str, rows: DataFrame, sp
     Other months are not touched. ``seen`` is as in :func:`replace_summary`, for
     these months alone. Returns the snapshot folder and the months written.
     """
-    path = _new_folder(f"{database_location(spark, db)}/{table}", "snapshot")
+    path = new_folder(f"{database_location(spark, db)}/{table}", "snapshot")
     _write_snapshot(rows, spec, path)
     written = _month_folders(spark, path)
     _switch(spark, db, table, dict.fromkeys(map(month_part, months or [])) | written, seen)
@@ -382,12 +383,12 @@ def write_trips(spark: SparkSession, trips: DataFrame, db: str, mode: str = "app
 
 
 def _load_folder(spark: SparkSession, db: str, year: int) -> str:
-    return _new_folder(f"{database_location(spark, db)}/{FACT_TABLE}/_loads", f"puYear={year}")
+    return new_folder(f"{database_location(spark, db)}/{FACT_TABLE}/_loads", f"puYear={year}")
 
 
 def new_load_folder(spark: SparkSession, db: str) -> str:
     """An unused folder for the rows of a load that holds several years."""
-    return _new_folder(f"{database_location(spark, db)}/{FACT_TABLE}/_loads", "load")
+    return new_folder(f"{database_location(spark, db)}/{FACT_TABLE}/_loads", "load")
 
 
 def _add_new_months(spark: SparkSession, db: str, trips: DataFrame) -> None:

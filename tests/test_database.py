@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from faregrid.operators.summaries import summarize
 from faregrid.operators.window import with_duration
-from faregrid.plans import jobs, pipeline
+from faregrid.plans import changes, jobs, pipeline
 from faregrid.schemas import FACT_TRIPS, PICKUP, SPECS_BY_NAME, VENDOR_MONTH_FARES
 from faregrid.session import fresh_path
 from faregrid.sources import tables, versions
@@ -102,15 +102,42 @@ def test_summaries_follow_changed_trips_however_they_are_split(spark, db, data_r
     for piece in pieces:
         root = fresh_path(spark, "landing")
         land(piece.where("puYear BETWEEN 2014 AND 2015"), root)
-        pipeline.load_changes(spark, root, db, 2014, 2015)
+        changes.load_changes(spark, root, db, 2014, 2015)
     loaded = jobs.read_trips(spark, f"{data_root}/odd").where("puYear BETWEEN 2014 AND 2015")
     assert_same_rows(jobs.stored_summaries(spark, db).collect(), nine_summaries(loaded).collect())
     root = fresh_path(spark, "landing")
     land(pieces[0].where("puYear = 2014 AND puMonth < 4"), root)
-    pipeline.load_changes(spark, root, db, 2014, 2014, mode="replace")
+    changes.load_changes(spark, root, db, 2014, 2014, mode="replace")
     assert_same_rows(jobs.stored_summaries(spark, db).collect(), nine_summaries(tables.read_fact(spark, db)).collect())
 
 
+def test_a_refresh_reads_only_new_files_and_may_be_repeated(spark, db, monkeypatch):
+    trips, root, read = with_duration(raw_trips(spark)), tables.database_location(spark, db), []
+    new_totals = changes._new_totals
+    monkeypatch.setattr(changes, "_new_totals", lambda *args: read.append({month: len(names) for month, names in args[3].items()}) or new_totals(*args))
+    tables.write_trips(spark, trips.coalesce(1), db)
+    assert changes.catch_up(spark, db) and not changes.catch_up(spark, db)
+    tables.write_trips(spark, trips.where("puMonth = 1").coalesce(1), db)
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stopped.setattr(versions, "commit", lambda *args, **kwargs: (_ for _ in ()).throw(RuntimeError("stopped")))
+        changes.catch_up(spark, db)
+    assert changes.catch_up(spark, db)
+    assert read == [{"puYear=2023/puMonth=12": 1, "puYear=2024/puMonth=1": 1, "puYear=2024/puMonth=2": 1}, {"puYear=2024/puMonth=1": 1},
+                    {"puYear=2024/puMonth=1": 1}]
+    assert_same_rows(jobs.stored_summaries(spark, db).collect(), nine_summaries(tables.read_fact(spark, db)).collect())
+    tables.clean_up(spark, db)
+    tables.write_trips(spark, trips, db, mode="replace", years=[2023])
+    assert changes.catch_up(spark, db) and len(versions.newest(spark, root, "trip_totals").folders) == 8
+    assert_same_rows(jobs.stored_summaries(spark, db).collect(), nine_summaries(tables.read_fact(spark, db)).collect())
+
+
+def test_changed_days_become_few_ranges(spark):
+    days = [dt.date(2014, 1, 1) + dt.timedelta(days=3 * i) for i in range(80)] + [dt.date(1990, 5, 5)]
+    rows = spark.createDataFrame([(dt.datetime(1990, 5, 5, 12),), (dt.datetime(2014, 1, 4, 23),), (dt.datetime(2000, 1, 1),), (None,)], "hour timestamp")
+    assert rows.where(changes.on_days(days, "hour")).count() == 2 and rows.where(changes.on_days([], "hour")).count() == 0
+    assert str(changes.on_days(days, "hour")).count(">=") <= changes.DAY_RANGES
+
+
 def test_nine_summaries_read_the_trips_twice(spark, db):
     tables.create_summaries(spark, db)
     scans, trips = spark.sparkContext.accumulator(0), with_duration(raw_trips(spark)).coalesce(1)
