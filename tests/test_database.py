@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faregrid.operators.summaries import summarize
-from faregrid.operators.window import with_duration
+from faregrid.operators.window import trips_in_window, with_duration
 from faregrid.plans import changes, jobs, pipeline
 from faregrid.schemas import FACT_TRIPS, PICKUP, SPECS_BY_NAME, VENDOR_MONTH_FARES
 from faregrid.session import fresh_path
@@ -131,6 +131,19 @@ def test_a_refresh_reads_only_new_files_and_may_be_repeated(spark, db, monkeypat
     assert_same_rows(jobs.stored_summaries(spark, db).collect(), nine_summaries(tables.read_fact(spark, db)).collect())
 
 
+def test_a_window_reads_only_folders_that_hold_its_trips(spark, db, data_root):
+    """Late, misfiled and clock-broken trips stay in the window, and other folders are skipped."""
+    trips = jobs.read_trips(spark, f"{data_root}/sf0.001")
+    tables.write_trips(spark, trips.where("puMonth != 7"), db)
+    changes.catch_up(spark, db)
+    tables.write_trips(spark, trips.where("puMonth = 7"), db)
+    start, end = dt.date(2014, 3, 1), dt.date(2014, 3, 31)
+    found = changes.window_trips(spark, db, start, end)
+    assert_same_rows(found.collect(), trips_in_window(trips, start, end).select(found.columns).collect())
+    filters = found._jdf.queryExecution().optimizedPlan().toString().split("Filter")[1]
+    assert "(puYear" in filters and 3 <= filters.count("(puMonth") < 8 < trips.select("puYear", "puMonth").distinct().count()
+
+
 def test_changed_days_become_few_ranges(spark):
     days = [dt.date(2014, 1, 1) + dt.timedelta(days=3 * i) for i in range(80)] + [dt.date(1990, 5, 5)]
     rows = spark.createDataFrame([(dt.datetime(1990, 5, 5, 12),), (dt.datetime(2014, 1, 4, 23),), (dt.datetime(2000, 1, 1),), (None,)], "hour timestamp")

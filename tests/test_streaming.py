@@ -7,11 +7,12 @@ import uuid
 
 from faregrid.operators import summaries as A
 from faregrid.operators.window import with_duration
+from faregrid.plans import jobs
 from faregrid.schemas import PER_VENDOR
 from faregrid.session import fresh_path
 from faregrid.sources import tables
 from faregrid.streaming.counts import stream_trips_by_hour, stream_trips_per_vendor
-from faregrid.streaming.ingest import stream_ingest
+from faregrid.streaming.ingest import load_batch, stream_ingest, stream_into_database
 from tests.compare import assert_same_rows
 from tests.fixtures import land, raw_trips
 
@@ -129,3 +130,19 @@ def test_a_replayed_batch_loads_and_counts_nothing_twice(spark):
     assert_same_rows(with_duration(spark.read.parquet(fact)).collect(), trips.collect())
     assert_same_rows(tables.read_summary(spark, db, "yellow_taxi_trips_by_hour", A.S.BY_HOUR).collect(),
                      A.yellow_taxi_trips_by_hour(trips).collect())
+
+
+def test_a_stream_and_batch_loads_share_the_fact_table(spark, monkeypatch):
+    """A replayed micro-batch adds nothing, and the table needs no log of the stream's files."""
+    root, checkpoint, db = fresh_path(spark, "landing"), fresh_path(spark, "checkpoint"), jobs.fresh_database(spark)
+    land(raw_trips(spark).where("puYear = 2023"), root)
+    stream_into_database(spark, root, db, checkpoint).awaitTermination()
+    tables.write_trips(spark, with_duration(raw_trips(spark)).where("puMonth = 2"), db)
+    land(raw_trips(spark).where("puYear = 2024"), root)
+    stream_into_database(spark, root, db, checkpoint).awaitTermination()
+    assert tables.read_fact(spark, db).count() == 7
+    load_batch(spark, db, raw_trips(spark), f"{checkpoint}#1")
+    assert tables.read_fact(spark, db).count() == 7
+    load_batch(spark, db, raw_trips(spark), f"{checkpoint}#2")
+    assert tables.read_fact(spark, db).count() == 13
+    assert not any("_spark_metadata" in path for path in tables.read_fact(spark, db).inputFiles())
