@@ -158,7 +158,6 @@ def full_groups(name: str, all_trips: DataFrame, window_trips: DataFrame, true_u
 
     A window covering part of a month then gives the same month totals as one
     covering the whole month. The touched groups are the keys of the window's
-    one covering the whole month. The touched groups are the keys of the window's
     own summary (NULL equal to NULL).
 
     Where the key holds the folder month, the touched months are collected (at

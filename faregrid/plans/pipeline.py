@@ -203,7 +203,6 @@ def replace_groups(spark: SparkSession, db: str, table: str, spec: SummarySpec,
     keys = materialize(keys.select(*spec.keys).distinct())
     if keys.isEmpty():
         return
-    fresh = materialize(fresh)
     months = [r[0] for r in keys.select(tables.month_of(spec)).distinct().collect()] if spec.time_key else None
     replaced, names = A.renamed_keys(keys, spec.keys, "_replaced_")
     while True:

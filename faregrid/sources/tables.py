@@ -41,7 +41,8 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _made: set[str] = set()
 #: Partitions as this process has pointed them, by application and table.
 _pointed: dict[tuple[str, str], dict[str, str]] = {}
-_pointing = threading.Lock()
+#: One lock for each table, held while the session's table is pointed at its newest version.
+_pointing: dict[str, threading.Lock] = {}
 
 
 def qualified(db: str, table: str) -> str:
@@ -113,7 +114,7 @@ def _partition(part: str) -> str:
 def point(spark: SparkSession, db: str, table: str) -> str:
     """Create the session's ``table`` if absent, and let it read the folders of its newest version; returns its full name."""
     name, root = qualified(db, table), database_location(spark, db)
-    with _pointing:
+    with _pointing.setdefault(name, threading.Lock()):
         version = versions.newest(spark, root, table)
         whole = version.folders.get(WHOLE)
         if not table_exists(spark, db, table):
