@@ -131,6 +131,19 @@ def test_a_refresh_reads_only_new_files_and_may_be_repeated(spark, db, monkeypat
     assert_same_rows(jobs.stored_summaries(spark, db).collect(), nine_summaries(tables.read_fact(spark, db)).collect())
 
 
+def test_totals_of_many_small_loads_are_merged(spark, db):
+    trips, root = with_duration(raw_trips(spark)), tables.database_location(spark, db)
+    for _ in range(3):
+        tables.write_trips(spark, trips, db)
+        changes.catch_up(spark, db)
+    assert len(versions.newest(spark, root, "trip_totals").folders) == 2 * 3 * 3
+    assert changes.merge_totals(spark, db, most=2) == 3 and changes.merge_totals(spark, db, most=2) == 0
+    assert len(versions.newest(spark, root, "trip_totals").folders) == 2 * 3 and not changes.catch_up(spark, db)
+    tables.write_trips(spark, trips, db)
+    changes.catch_up(spark, db)
+    assert_same_rows(jobs.stored_summaries(spark, db).collect(), nine_summaries(tables.read_fact(spark, db)).collect())
+
+
 def test_a_window_reads_only_folders_that_hold_its_trips(spark, db, data_root):
     """Late, misfiled and clock-broken trips stay in the window, and other folders are skipped."""
     trips = jobs.read_trips(spark, f"{data_root}/sf0.001")
