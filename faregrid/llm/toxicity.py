@@ -1,6 +1,6 @@
 """Toxicity by compression distance: which of two dictionaries shortens a passage more.
 
-Two zstandard dictionaries are built from labelled text. Both hold the words that ordinary text uses most; the toxic one
+Two zstandard dictionaries are built from labelled text. Both hold the words that ordinary text uses freely; the toxic one
 also holds words that toxic text uses far more often than ordinary text does, so many that they reach the toxic texts of
 rare languages too. A document is cut into short windows at
 white space and each window is compressed with either dictionary. The document's statistic is how many bytes a window the
@@ -26,8 +26,8 @@ from faregrid.llm.calibration import DECISION, Calibration, calibrate
 #: A window takes this many bytes and runs on to the end of its last word.
 WINDOW = re.compile(rb"\S[\s\S]{0,48}[^\s]{0,200}")
 WORD = re.compile(rb"\S+")
-#: Words that both dictionaries take from ordinary text.
-ORDINARY_WORDS = 2500
+#: Both dictionaries take every word that ordinary text has after at least this many different words.
+KNOWN = 5
 #: Toxic words that each toxic text should have in the dictionary, and texts short of them that a further word must be in.
 COVER, SUPPORT = 2, 2
 #: Windows of the stretch that a document is judged by, and windows added to its length, so that one match in a line of text isn't all.
@@ -51,8 +51,9 @@ class ToxicityModel:
 
 
 def _compressor(content: bytes):
+    reach = max(17, (len(content) + 4096).bit_length())  # matches may lie anywhere in the dictionary
     parameters = zstandard.ZstdCompressionParameters(
-        window_log=17, hash_log=15, chain_log=15, search_log=5, min_match=5, target_length=32,
+        window_log=reach, hash_log=reach - 2, chain_log=reach - 2, search_log=5, min_match=5, target_length=32,
         strategy=zstandard.STRATEGY_BTLAZY2, write_checksum=False, write_content_size=False, write_dict_id=False)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(compression_params=parameters, dict_data=dictionary).compress
@@ -119,10 +120,10 @@ def fit_texts(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     bad, good = _contexts(toxic), _contexts(ordinary)
     n_bad, n_good = sum(bad.values()) or 1, sum(good.values()) or 1
     typical = _covering({w for w, n in bad.items() if n >= SUPPORT and n / n_bad > 8 * (good.get(w, 0) + 1) / n_good}, toxic)
-    common = sorted(good, key=lambda w: (good[w], w))[-ORDINARY_WORDS:]
+    common = sorted((w for w, n in good.items() if n >= KNOWN), key=lambda w: (good[w], w))
     shared, own = b" " + b" ".join(common) + b" ", b" " + b" ".join(typical) + b" "
-    # The ordinary dictionary is padded to equal length, so that matches lie equally far back in both.
-    model = ToxicityModel(own + shared, b"\x01" * len(own) + shared, THRESHOLDS[0], Calibration(0.0, 1.0))
+    # Toxic words come last, where matches cost least. Padding keeps the shared words equally far back in both dictionaries.
+    model = ToxicityModel(shared + own, shared + b"\x01" * len(own), THRESHOLDS[0], Calibration(0.0, 1.0))
     saved, labels = list(saved_bytes(model, toxic_held + ordinary_held)), np.arange(len(toxic_held + ordinary_held)) < len(toxic_held)
     best = (-np.inf, model.threshold, model.curve)
     for threshold in THRESHOLDS:
