@@ -52,6 +52,22 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert all(found[i].component_id == found[found[i].component_id].component_id for i in range(300))
 
 
+def test_share_of_compared_pairs_falls_with_more_rows():
+    rng, shares = np.random.default_rng(3), []
+    base = rng.standard_normal((2000, 64))
+    unit = base / np.linalg.norm(base, axis=1)[:, None]
+    side = rng.standard_normal(unit.shape)
+    side -= (side * unit).sum(axis=1)[:, None] * unit
+    near = 0.93 * unit + np.sqrt(1 - 0.93 ** 2) * side / np.linalg.norm(side, axis=1)[:, None]
+    for n in (50_000, 200_000, 5_000_000):
+        shape = vector_dedup.hash_shape(n, 0.93)
+        keys = vector_dedup.bucket_keys(unit, shape)
+        assert (keys == vector_dedup.bucket_keys(near, shape)).any(axis=1).mean() >= 0.98
+        assert (keys[7:9, :3] == vector_dedup.bucket_keys(unit[7:9], shape, 3)).all()
+        shares.append(np.mean([(keys == np.roll(keys, k, axis=0)).sum(axis=1).mean() for k in range(1, 200)]))
+    assert shares[1] < 0.7 * shares[0] and shares[2] < 0.3 * shares[1]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert vector_search.nearest(empty, F.lit(True)).count() == 0
