@@ -36,7 +36,10 @@ LAST_ID = np.iinfo(np.int64).max
 
 
 def _window_minima(data: np.ndarray, width: int) -> np.ndarray:
-    """For each window of ``width`` bytes, the smallest hash of its q-grams."""
+    """For each window of ``width`` bytes, its q-gram of smallest hash, as a hash of even spread.
+
+    Smallest hashes themselves lie close to zero, so groups made of their leading bits would be very unequal.
+    """
     words = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
     n = len(data) - GRAM + 1
     hashed = words[:n] * np.uint64(0x9E3779B97F4A7C15)
@@ -50,7 +53,7 @@ def _window_minima(data: np.ndarray, width: int) -> np.ndarray:
         step = min(span, wanted - span)
         hashed = np.minimum(hashed[:-step], hashed[step:])
         span += step
-    return hashed
+    return hashed * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _window_hashes(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:

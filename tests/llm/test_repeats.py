@@ -84,3 +84,11 @@ def test_refined_buckets_are_equal_strings():
     for at in range(len(data) - 49):
         assert by.setdefault(data[at:at + 50], bucket[at]) == bucket[at]
     assert len(set(by.values())) == len(by)
+
+
+def test_groups_share_the_buckets_evenly():
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefgh ", k=20_000)) for _ in range(20)]  # made up for the test
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    sizes = np.bincount(repeats.Stretches(batch, 50, 7).group, minlength=128)
+    assert sizes.max() < 2 * sizes.mean()
