@@ -10,6 +10,8 @@ import argparse
 import datetime as dt
 import sys
 
+from pyspark.sql import SparkSession
+
 from faregrid.operators.usage import usage_report
 from faregrid.plans import changes, pipeline
 from faregrid.session import build_session
@@ -76,10 +78,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command in a session of its own, or in ``spark`` of a running application, whose settings then hold."""
     args = _parser().parse_args(argv)
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
-    spark = build_session(conf=conf, metastore=args.metastore)
+    spark = spark or build_session(conf=conf, metastore=args.metastore)
     location = getattr(args, "location", None)
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory" and not (location or args.in_memory_catalog):
         sys.exit("Spark's catalog is in memory: the next command would not find the tables. Name the database's folder with "
