@@ -189,6 +189,15 @@ def test_arguments_are_typed(spark, db):
         pipeline.ingest(spark, "unused", db, 2014, 2014, mode="merge")
 
 
+def test_an_empty_summary_takes_new_groups_without_looking_for_old_ones(spark, db):
+    spec = SPECS_BY_NAME["trips_per_vendor"]
+    tables.create_summary(spark, db, spec)
+    fresh = spark.createDataFrame([("1", D(2024, 1, 1), 3)], spec.schema)
+    keys = fresh.withColumn("vendorID", F.raise_error(F.lit("keys were computed")).cast("string"))
+    pipeline.replace_groups(spark, db, spec.name, spec, keys, fresh)
+    assert len(summary(spark, db, spec.name)) == 1
+
+
 def test_command_line_loads_and_refreshes(spark, landing, db):
     from faregrid.__main__ import main
     main(["daily-load", "--db", db, "--root", landing, "--first-year", "2023", "--last-year", "2024",
