@@ -94,3 +94,14 @@ def test_compaction_keeps_rows_and_is_done_once(spark, db):
     folders = tables.current_version(spark, db, "yellow_taxi_trips").folders
     assert all(old == new == 1 for _, old, new in tables.compact_fact(spark, db))
     assert tables.current_version(spark, db, "yellow_taxi_trips").folders == folders
+
+
+def test_compaction_sorts_in_small_pieces(spark, db, monkeypatch):
+    monkeypatch.setattr(tables, "SORTED_BYTES", 4 << 10)
+    trips = with_duration(raw_trips(spark)).crossJoin(spark.range(500).select(F.col("id").cast("double").alias("miles")))
+    trips = trips.withColumn("tripDistance", F.col("miles")).drop("miles")
+    tables.write_trips(spark, trips.repartition(4), db)
+    assert all(old > 1 and new == 1 for _, old, new in tables.compact_fact(spark, db))
+    assert_same_rows(tables.read_fact(spark, db).collect(), trips.collect())
+    tables.clean_up(spark, db)
+    assert all(n == left == 0 for _, n, left in tables.clean_up(spark, db))
